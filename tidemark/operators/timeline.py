@@ -123,12 +123,20 @@ def scan_timeline(
             out = out.withColumnRenamed(f"_prev_{c}", f"previous_{c}").drop(f"_first_{c}")
         return out.drop(SEG, HOT)
 
-    # Per-segment summaries of hot keys only: bounded by max_hot_keys * fanout rows.
+    # Per-segment summaries of hot keys only: bounded by max_hot_keys * fanout
+    # rows.  They are aggregated from the segmented rows before the windows, so
+    # the windowed rows are consumed once and never recomputed.
     carried = list(dict.fromkeys([*fill, *previous]))
-    aggs = [F.max_by(c, F.col(order)).alias(f"_last_{c}") for c in carried]
+    aggs = []
+    for c in carried:
+        if c in fill:
+            last = F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order)))
+        else:
+            last = F.max_by(F.struct(F.col(c).alias("v")), F.col(order))["v"]
+        aggs.append(last.alias(f"_last_{c}"))
     aggs.append(F.min(order).alias("_seg_first"))
     aggs += [F.max(c).alias(f"_segmax_{alias}") for c, alias in key_max]
-    summary = out.where(F.col(HOT)).groupBy(*part).agg(*aggs)
+    summary = seg.where(F.col(HOT)).groupBy(*part).agg(*aggs)
     sw = Window.partitionBy(*keys).orderBy(SEG)
     before = sw.rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = [*part]
