@@ -62,9 +62,9 @@ def stage_incremental(
     whole.  With no stored table, or an empty one, this is a full build of the
     stamped rows.  Rows with a NULL stamp are never loaded.
     """
-    stamped = F.col(spec.ingestion_ts).isNotNull()
-    if staged is None or staged.isEmpty():
-        return stage_events(raw.where(stamped), spec)
+    if staged is None:
+        return stage_events(raw.where(F.col(spec.ingestion_ts).isNotNull()), spec)
+    # An empty stored log has no mark, so every stamped row is new: a full build.
     new = filter_new_events(normalize_events(raw, spec), staged, spec).where(has_identity(spec))
     return upsert(staged, dedup_events(new, spec), spec.identity)
 

@@ -9,7 +9,8 @@ This module runs those scans as a *segmented scan*:
 
 1. Row counts per key (a map-side-combined aggregate) find the hot keys:
    those above ``rows_per_segment`` rows, at most ``max_hot_keys`` of them
-   (the largest), so the table broadcast below has a proven size bound.
+   (the largest), so the list -- collected, then broadcast -- has a proven
+   size bound.  With no hot key the scan is a plain window.
 2. For each hot key, approximate quantiles of the order column cut its
    timeline into ``fanout`` contiguous segments.  Every other key is a single
    segment 0.
@@ -48,20 +49,38 @@ class SkewPolicy:
 DEFAULT_POLICY = SkewPolicy()
 
 
-def assign_segments(
-    df: DataFrame, keys: Sequence[str], order: str, policy: SkewPolicy | None = DEFAULT_POLICY
-) -> DataFrame:
-    """Add ``_seg`` (segment number within the key) and ``_hot`` (key was split)."""
+def hot_keys(df: DataFrame, keys: Sequence[str], policy: SkewPolicy) -> DataFrame | None:
+    """The keys to split, as a small DataFrame, or None when no key is hot.
+
+    One aggregate job counts rows per key (combined map-side) and returns at
+    most ``max_hot_keys`` keys -- the largest above ``rows_per_segment`` -- to
+    the driver, so the list has a proven bound however large the data.
+    """
     keys = list(keys)
-    if policy is None:
-        return df.withColumn(SEG, F.lit(0)).withColumn(HOT, F.lit(False))
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    hot = (
+    top = (
         counts.where(F.col("_n") > F.lit(policy.rows_per_segment))
         .orderBy(F.desc("_n"), *keys)
         .limit(policy.max_hot_keys)
         .select(*keys)
     )
+    rows = top.collect()
+    if not rows:
+        return None
+    return df.sparkSession.createDataFrame(rows, top.schema)
+
+
+def assign_segments(
+    df: DataFrame, keys: Sequence[str], order: str, policy: SkewPolicy | None = DEFAULT_POLICY
+) -> tuple[DataFrame, bool]:
+    """Add ``_seg`` (segment number within the key) and ``_hot`` (key was split).
+
+    Returns the frame and whether any key was split.
+    """
+    keys = list(keys)
+    hot = hot_keys(df, keys, policy) if policy is not None else None
+    if hot is None:
+        return df.withColumn(SEG, F.lit(0)).withColumn(HOT, F.lit(False)), False
     fractions = [i / policy.fanout for i in range(1, policy.fanout)]
     splits = (
         df.join(F.broadcast(hot), keys, "left_semi")
@@ -70,12 +89,13 @@ def assign_segments(
     )
     o = F.col(order)
     segment = F.size(F.filter(F.col("_splits"), lambda s: s <= o))
-    return (
+    seg = (
         df.join(F.broadcast(splits), keys, "left")
         .withColumn(HOT, F.col("_splits").isNotNull())
         .withColumn(SEG, F.when(F.col(HOT), segment).otherwise(F.lit(0)))
         .drop("_splits")
     )
+    return seg, True
 
 
 def scan_timeline(
@@ -100,7 +120,7 @@ def scan_timeline(
       over the whole key on every row.
     """
     keys = list(keys)
-    seg = assign_segments(df, keys, order, policy)
+    seg, split = assign_segments(df, keys, order, policy)
     part = [*keys, SEG]
     w = Window.partitionBy(*part).orderBy(order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -118,7 +138,7 @@ def scan_timeline(
     for c, alias in key_max:
         out = out.withColumn(alias, F.max(c).over(whole))
 
-    if policy is None:
+    if not split:
         for c in previous:
             out = out.withColumnRenamed(f"_prev_{c}", f"previous_{c}").drop(f"_first_{c}")
         return out.drop(SEG, HOT)

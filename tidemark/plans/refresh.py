@@ -7,7 +7,8 @@ against Parquet files, not against a growing chain of upserts.
 
 - :func:`build_all_tables` rebuilds everything from the whole raw log.
 - :func:`refresh_all` brings each table up to date, in full when it is
-  missing or empty, else incrementally.  A run with nothing new writes
+  missing, else incrementally (against an empty table the incremental path
+  recomputes every key, which is a full build).  A run with nothing new writes
   nothing, so repeating it is a cheap no-op.
 - :func:`apply_batch` carries one delivery through the three tables.
 - :func:`replay_batches` builds the tables load by load in stamp order.
@@ -88,16 +89,12 @@ def build_all_tables(
     return Tables(staged, current, hist)
 
 
-def _missing_or_empty(df: DataFrame | None) -> bool:
-    return df is None or df.isEmpty()
-
-
 def refresh_staged(store: TableStore, raw: DataFrame, spec: ChangeLogSpec = EMPLOYEE_SPEC) -> DataFrame:
     """Stage rows loaded after the stored high-water mark (full build when missing or empty)."""
     staged = store.read(STAGED)
-    stamped = F.col(spec.ingestion_ts).isNotNull()
-    if _missing_or_empty(staged):
-        return write_staged(store, stage_events(raw.where(stamped), spec), spec)
+    if staged is None:
+        return write_staged(store, stage_events(raw.where(F.col(spec.ingestion_ts).isNotNull()), spec), spec)
+    # An empty stored log has no mark, so every stamped row is new: a full build.
     new = filter_new_events(normalize_events(raw, spec), staged, spec).where(has_identity(spec))
     if new.isEmpty():
         return staged
@@ -109,7 +106,7 @@ def refresh_current(
 ) -> DataFrame:
     """Recompute changed keys of current state and upsert them (full build when missing or empty)."""
     target = store.read(CURRENT)
-    if _missing_or_empty(target):
+    if target is None:
         return write_current(store, current_state(staged, spec), spec)
     changed = changed_keys(staged, target, spec) if keys is None else keys
     if changed.isEmpty():
@@ -127,7 +124,7 @@ def refresh_history(
 ) -> DataFrame:
     """Recompute whole timelines of changed keys and upsert them (full build when missing or empty)."""
     target = store.read(HISTORY)
-    if _missing_or_empty(target):
+    if target is None:
         return write_history(store, history(staged, spec, policy), spec)
     changed = changed_keys(staged, target, spec) if keys is None else keys
     if changed.isEmpty():

@@ -32,6 +32,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Schemas of the versions this store wrote, so reading them back needs no
+        # footer inference.
+        self._schemas: dict[str, object] = {}
 
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -71,7 +74,12 @@ class TableStore:
         v = self.latest(name) if version is None else version
         if v is None:
             return None
-        return self.spark.read.parquet(self.path(name, v))
+        return self._read_path(self.path(name, v))
+
+    def _read_path(self, path: str) -> DataFrame:
+        schema = self._schemas.get(path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
 
     def write(
         self,
@@ -95,4 +103,5 @@ class TableStore:
             out = out.sortWithinPartitions(*sort_by)
         target = self.path(name, v)
         out.write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
+        self._schemas[target] = df.schema
+        return self._read_path(target)
