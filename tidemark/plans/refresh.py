@@ -19,7 +19,7 @@ that missed runs catches up through its own progress markers.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +54,8 @@ class Tables:
     staged: DataFrame | None
     current: DataFrame | None
     history: DataFrame | None
+    # Versions an earlier, interrupted run left uncommitted; this run's writes replaced them.
+    interrupted: dict[str, list[int]] = field(default_factory=dict)
 
 
 def write_staged(store: TableStore, df: DataFrame, spec: ChangeLogSpec = EMPLOYEE_SPEC) -> DataFrame:
@@ -139,11 +141,18 @@ def refresh_all(
     spec: ChangeLogSpec = EMPLOYEE_SPEC,
     policy: SkewPolicy | None = DEFAULT_POLICY,
 ) -> Tables:
-    """Bring all three tables up to date with the raw log, full or incremental per table."""
+    """Bring all three tables up to date with the raw log, full or incremental per table.
+
+    Work left by a stopped run needs no special handling: each table catches
+    up through its own markers, and a version folder the stopped run did not
+    commit is overwritten by this run's next write of that table.  Such
+    folders are reported in ``Tables.interrupted``.
+    """
+    interrupted = {n: store.uncommitted(n) for n in (STAGED, CURRENT, HISTORY) if store.uncommitted(n)}
     staged = refresh_staged(store, raw, spec)
     current = refresh_current(store, staged, spec)
     hist = refresh_history(store, staged, spec, policy)
-    return Tables(staged, current, hist)
+    return Tables(staged, current, hist, interrupted)
 
 
 def apply_batch(
