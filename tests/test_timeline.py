@@ -12,6 +12,7 @@ from tests.conftest import rows_of
 from tidemark.operators.timeline import SkewPolicy, scan_timeline
 
 TINY = SkewPolicy(rows_per_segment=5, fanout=4, max_hot_keys=3, accuracy=1000)
+ADAPTIVE = SkewPolicy(rows_per_segment=10, fanout=16, max_hot_keys=2, accuracy=1000)
 
 
 def _timeline(spark, seed=7):
@@ -45,7 +46,7 @@ def test_split_scan_equals_plain_window(spark):
     kwargs = dict(fill=["v", "s"], previous=["v", "m"], next_order="nxt", key_max=[("m", "mx")])
     cols = ["k", "t", "v", "s", "m", "previous_v", "previous_m", "nxt", "mx"]
     want = rows_of(_brute(df).select(*cols).collect())
-    for policy in (TINY, None, SkewPolicy(rows_per_segment=1, fanout=64, max_hot_keys=10)):
+    for policy in (TINY, ADAPTIVE, None, SkewPolicy(rows_per_segment=1, fanout=64, max_hot_keys=10)):
         got = scan_timeline(df, ["k"], "t", policy=policy, **kwargs).select(*cols)
         assert rows_of(got.collect()) == want
 
@@ -53,7 +54,8 @@ def test_split_scan_equals_plain_window(spark):
 def test_hot_keys_are_split(spark):
     from tidemark.operators.timeline import assign_segments
 
-    seg = assign_segments(_timeline(spark), ["k"], "t", TINY)
+    seg, split = assign_segments(_timeline(spark), ["k"], "t", TINY)
+    assert split
     per_key = {r["k"]: r["n"] for r in seg.groupBy("k").agg(F.countDistinct("_seg").alias("n")).collect()}
     assert per_key[1] > 1  # the hot key spans several segments
     assert per_key[4] == 1

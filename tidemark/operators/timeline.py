@@ -12,8 +12,8 @@ This module runs those scans as a *segmented scan*:
    (the largest), so the list -- collected, then broadcast -- has a proven
    size bound.  With no hot key the scan is a plain window.
 2. For each hot key, approximate quantiles of the order column cut its
-   timeline into ``fanout`` contiguous segments.  Every other key is a single
-   segment 0.
+   timeline into contiguous segments of about ``rows_per_segment`` rows (at
+   most ``fanout``).  Every other key is a single segment 0.
 3. The windows run over ``partitionBy(key, segment)``; a hot key is now spread
    over up to ``fanout`` tasks.
 4. A summary of each hot segment (last value, first time, maximum) is
@@ -40,17 +40,23 @@ HOT = "_hot"
 class SkewPolicy:
     """When and how finely to split an entity's timeline across tasks."""
 
-    rows_per_segment: int = 500_000
-    fanout: int = 32
-    max_hot_keys: int = 10_000
-    accuracy: int = 10_000
+    # A key with more rows than this is split ...
+    rows_per_segment: int = 1_000_000
+    # ... into ceil(rows / rows_per_segment) segments, at most this many.
+    fanout: int = 256
+    # At most this many keys (the largest) are split: the split table holds at
+    # most max_hot_keys * fanout points.  Any other key has fewer rows than the
+    # smallest split key, so a single task handles it.
+    max_hot_keys: int = 1_000
+    # Relative rank accuracy of the approximate quantiles is 1 / accuracy.
+    accuracy: int = 100_000
 
 
 DEFAULT_POLICY = SkewPolicy()
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], policy: SkewPolicy) -> DataFrame | None:
-    """The keys to split, as a small DataFrame, or None when no key is hot.
+    """The keys to split with their segment counts (``_parts``), or None when no key is hot.
 
     One aggregate job counts rows per key (combined map-side) and returns at
     most ``max_hot_keys`` keys -- the largest above ``rows_per_segment`` -- to
@@ -58,11 +64,12 @@ def hot_keys(df: DataFrame, keys: Sequence[str], policy: SkewPolicy) -> DataFram
     """
     keys = list(keys)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    parts = F.least(F.lit(policy.fanout), F.ceil(F.col("_n") / F.lit(policy.rows_per_segment)))
     top = (
         counts.where(F.col("_n") > F.lit(policy.rows_per_segment))
         .orderBy(F.desc("_n"), *keys)
         .limit(policy.max_hot_keys)
-        .select(*keys)
+        .select(*keys, parts.cast("int").alias("_parts"))
     )
     rows = top.collect()
     if not rows:
@@ -81,19 +88,23 @@ def assign_segments(
     hot = hot_keys(df, keys, policy) if policy is not None else None
     if hot is None:
         return df.withColumn(SEG, F.lit(0)).withColumn(HOT, F.lit(False)), False
+    # Quantiles on one fine grid of ``fanout`` parts; a key needing fewer parts
+    # merges neighbouring fine parts, so its segments stay contiguous.
     fractions = [i / policy.fanout for i in range(1, policy.fanout)]
     splits = (
-        df.join(F.broadcast(hot), keys, "left_semi")
+        df.join(F.broadcast(hot.select(*keys)), keys, "left_semi")
         .groupBy(*keys)
         .agg(F.percentile_approx(order, fractions, policy.accuracy).alias("_splits"))
+        .join(hot, keys, "inner")
     )
     o = F.col(order)
-    segment = F.size(F.filter(F.col("_splits"), lambda s: s <= o))
+    fine = F.size(F.filter(F.col("_splits"), lambda s: s <= o))
+    segment = (fine * F.col("_parts") / F.lit(policy.fanout)).cast("int")
     seg = (
         df.join(F.broadcast(splits), keys, "left")
         .withColumn(HOT, F.col("_splits").isNotNull())
         .withColumn(SEG, F.when(F.col(HOT), segment).otherwise(F.lit(0)))
-        .drop("_splits")
+        .drop("_splits", "_parts")
     )
     return seg, True
 
