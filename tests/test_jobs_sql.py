@@ -47,6 +47,7 @@ JOBS = [
     (questions, "first_version_batch"),
     (questions, "lookup_as_of"),
     (questions, "lookup_as_of_batch"),
+    (questions, "department_headcount_series"),
     (refresh, "build_all_tables"),
     (refresh, "refresh_all"),
     (refresh, "apply_batch"),

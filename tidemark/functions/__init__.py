@@ -3,10 +3,11 @@
 from tidemark.functions.columns import (
     epoch_ntz,
     is_active,
+    name_key,
     ntz,
     ntz_to_ltz,
     to_utc_ntz,
     valid_at,
 )
 
-__all__ = ["epoch_ntz", "is_active", "ntz", "ntz_to_ltz", "to_utc_ntz", "valid_at"]
+__all__ = ["epoch_ntz", "is_active", "name_key", "ntz", "ntz_to_ltz", "to_utc_ntz", "valid_at"]

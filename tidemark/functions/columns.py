@@ -50,3 +50,10 @@ def is_active(op: Column | str, delete_op: str = "delete") -> Column:
 def valid_at(t: Column, valid_from: str = "valid_from", valid_to: str = "valid_to") -> Column:
     """Half-open interval test with an open end: ``valid_from <= t < valid_to``."""
     return (F.col(valid_from) <= t) & (F.col(valid_to).isNull() | (F.col(valid_to) > t))
+
+
+def name_key(col: Column | str) -> Column:
+    """A matching key for free-text names: whitespace runs collapsed, ends trimmed, lower-cased."""
+    c = F.col(col) if isinstance(col, str) else col
+    collapsed = F.regexp_replace(c, r"\s+", " ")
+    return F.lower(F.regexp_replace(collapsed, r"^ | $", ""))

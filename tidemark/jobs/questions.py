@@ -230,3 +230,33 @@ LOOKUP_AS_OF_BATCH_SQL = f"""WITH {TABLES_SQL}
 SELECT k.lookup_id, k.employee_id, k.as_of_ts, h.full_name, h.department, h.salary, h.is_active
 FROM key_lookups k JOIN history h ON h.employee_id = k.employee_id
   AND h.valid_from <= k.as_of_ts AND (h.valid_to > k.as_of_ts OR h.valid_to IS NULL)"""
+
+
+def department_headcount_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active headcount and payroll per department at every reporting instant.
+
+    Event rows spell departments with stray case and spacing; they are matched
+    to the canonical department list by a normalised name key, and the list's
+    division is attached.  Spellings matching no listed department are kept
+    under their own name with a NULL division.
+    """
+    reports = read_table(spark, base_dir, "report_dates")
+    snaps = temporal.snapshots_at(history_of(spark, base_dir), reports, "as_of_ts", ["report_id"])
+    departments = read_table(spark, base_dir, "departments")
+    return temporal.headcount_by_group(snaps, departments, ["report_id"], "salary", "department", ["division"])
+
+
+DEPARTMENT_HEADCOUNT_SERIES_SQL = f"""WITH {TABLES_SQL},
+snap AS (
+  SELECT r.report_id, h.department, h.salary FROM report_dates r JOIN history h
+    ON h.valid_from <= r.as_of_ts AND (h.valid_to > r.as_of_ts OR h.valid_to IS NULL)
+  WHERE h.is_active),
+g AS (
+  SELECT report_id, lower(regexp_replace(regexp_replace(department, '\\s+', ' ', 'g'), '^ | $', '', 'g')) AS k,
+    min(department) AS spelling, count(*) AS headcount, sum(salary) AS payroll
+  FROM snap GROUP BY ALL),
+d AS (
+  SELECT lower(regexp_replace(regexp_replace(department, '\\s+', ' ', 'g'), '^ | $', '', 'g')) AS k, department, division
+  FROM departments)
+SELECT g.report_id, coalesce(d.department, g.spelling) AS department, d.division, g.headcount, g.payroll
+FROM g LEFT JOIN d ON g.k = d.k"""

@@ -13,7 +13,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import epoch_ntz, valid_at
+from tidemark.functions.columns import epoch_ntz, name_key, valid_at
 from tidemark.operators.timeline import DEFAULT_POLICY, SkewPolicy, scan_timeline
 from tidemark.spec import EMPLOYEE_SPEC, IS_ACTIVE, VALID_FROM, VALID_TO, ChangeLogSpec
 
@@ -204,3 +204,42 @@ def snapshots_at(
     )
     j = days.join(inst.withColumn("_day", F.to_date("_t")), "_day", "inner").drop("_day")
     return j.where(valid_at(F.col("_t"))).withColumnRenamed("_t", t_col)
+
+
+def headcount_by_group(
+    snapshots: DataFrame,
+    groups: DataFrame,
+    snapshot_cols: Sequence[str],
+    value_col: str,
+    group_col: str,
+    extra_cols: Sequence[str] = (),
+    broadcast_limit: int = 100_000,
+) -> DataFrame:
+    """Active headcount and value total per snapshot and group, groups matched by name key.
+
+    Snapshot rows are aggregated first (map-side combined), so only one row
+    per (snapshot, group spelling) reaches the join with the group list, which
+    is broadcast when a count shows it is small.  A spelling that matches no
+    group keeps its own first spelling and NULL extra columns.
+    """
+    key = name_key(F.col(group_col))
+    counted = (
+        snapshots.where(F.col(IS_ACTIVE))
+        .groupBy(*snapshot_cols, key.alias("_k"))
+        .agg(
+            F.min(group_col).alias("_spelling"),
+            F.count(F.lit(1)).alias("headcount"),
+            F.sum(value_col).alias("payroll"),
+        )
+    )
+    dim = groups.select(key.alias("_k"), F.col(group_col).alias("_canonical"), *extra_cols)
+    if dim.count() <= broadcast_limit:
+        dim = F.broadcast(dim)
+    j = counted.join(dim, "_k", "left")
+    return j.select(
+        *snapshot_cols,
+        F.coalesce(F.col("_canonical"), F.col("_spelling")).alias(group_col),
+        *extra_cols,
+        "headcount",
+        "payroll",
+    )
