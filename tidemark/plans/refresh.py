@@ -17,9 +17,9 @@ The two marts depend only on the staged log, never on each other; a mart
 that missed runs catches up through its own progress markers.
 
 Within a refresh, the changed keys and the recomputed slice are each
-computed once and checkpointed: the emptiness test, the range sampling of the
-clustered write and the write itself then read the checkpoint instead of
-re-aggregating the staged log and the stored mart.
+computed once into a scratch folder of the store: the emptiness test, the
+range sampling of the clustered write and the write itself then read that
+instead of re-aggregating the staged log and the stored mart.
 """
 
 from __future__ import annotations
@@ -44,7 +44,6 @@ from tidemark.operators.staging import (
 )
 from tidemark.operators.timeline import DEFAULT_POLICY, SkewPolicy
 from tidemark.plans.store import TableStore
-from tidemark.plans.workspace import materialize
 from tidemark.spec import EMPLOYEE_SPEC, VALID_FROM, ChangeLogSpec
 
 STAGED = "staged"
@@ -104,7 +103,7 @@ def refresh_staged(store: TableStore, raw: DataFrame, spec: ChangeLogSpec = EMPL
         return write_staged(store, stage_events(raw.where(F.col(spec.ingestion_ts).isNotNull()), spec), spec)
     # An empty stored log has no mark, so every stamped row is new: a full build.
     new = filter_new_events(normalize_events(raw, spec), staged, spec).where(has_identity(spec))
-    fresh = materialize(dedup_events(new, spec))
+    fresh = store.stash(dedup_events(new, spec))
     if fresh.isEmpty():
         return staged
     return write_staged(store, upsert(staged, fresh, spec.identity), spec)
@@ -117,10 +116,10 @@ def refresh_current(
     target = store.read(CURRENT)
     if target is None:
         return write_current(store, current_state(staged, spec), spec)
-    changed = materialize(changed_keys(staged, target, spec) if keys is None else keys)
+    changed = store.stash(changed_keys(staged, target, spec) if keys is None else keys)
     if changed.isEmpty():
         return target
-    fresh = materialize(current_state(staged.join(changed, list(spec.keys), "left_semi"), spec))
+    fresh = store.stash(current_state(staged.join(changed, list(spec.keys), "left_semi"), spec))
     return write_current(store, upsert(target, fresh, spec.keys), spec)
 
 
@@ -135,10 +134,10 @@ def refresh_history(
     target = store.read(HISTORY)
     if target is None:
         return write_history(store, history(staged, spec, policy), spec)
-    changed = materialize(changed_keys(staged, target, spec) if keys is None else keys)
+    changed = store.stash(changed_keys(staged, target, spec) if keys is None else keys)
     if changed.isEmpty():
         return target
-    fresh = materialize(history(staged.join(changed, list(spec.keys), "left_semi"), spec, policy))
+    fresh = store.stash(history(staged.join(changed, list(spec.keys), "left_semi"), spec, policy))
     return write_history(store, upsert(target, fresh, [*spec.keys, VALID_FROM]), spec)
 
 
@@ -159,6 +158,7 @@ def refresh_all(
     staged = refresh_staged(store, raw, spec)
     current = refresh_current(store, staged, spec)
     hist = refresh_history(store, staged, spec, policy)
+    store.clear_stash()
     return Tables(staged, current, hist, interrupted)
 
 

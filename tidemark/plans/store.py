@@ -20,6 +20,7 @@ Paths go through the Hadoop FileSystem API, so any store Spark can write
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,8 @@ class TableStore:
         # Schemas of the versions this store wrote, so reading them back needs no
         # footer inference.
         self._schemas: dict[str, object] = {}
+        # Scratch folders this store object wrote (see stash / clear_stash).
+        self._stashed: list[str] = []
 
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -105,3 +108,24 @@ class TableStore:
         out.write.mode("overwrite").parquet(target)
         self._schemas[target] = df.schema
         return self._read_path(target)
+
+    def stash(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once into a scratch Parquet folder and return it read back.
+
+        Intermediate results that several later steps read (changed keys, a
+        recomputed slice) are written once instead of being recomputed by each
+        reader; the write also cuts their lineage.  Unlike an eager reliable
+        checkpoint, the plan runs a single time.
+        """
+        path = f"{self.root}/_scratch/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self._stashed.append(path)
+        self._schemas[path] = df.schema
+        return self._read_path(path)
+
+    def clear_stash(self) -> None:
+        """Remove the scratch folders this store object wrote; committed tables never refer to them."""
+        fs, _ = self._fs_path(self.root)
+        jvm = self.spark.sparkContext._jvm
+        while self._stashed:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self._stashed.pop()), True)

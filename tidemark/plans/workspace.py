@@ -40,13 +40,3 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/tidemark-{label}-{uuid.uuid4().hex[:12]}"
 
-
-def materialize(df):
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
-
-    Used for small intermediate results that several later steps read (the
-    changed keys, the recomputed slice), so the expensive plan behind them runs
-    once.  Survives the loss of executors, unlike a local checkpoint or cache.
-    """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
