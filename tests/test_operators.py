@@ -63,3 +63,15 @@ def test_load_csv_with_declared_types(spark):
     assert rows[1].full_name is None and rows[1].salary is None and rows[1].ingestion_ts is None
     staged = staging.stage_events(df)
     assert staged.where(F.col("ingestion_ts").isNotNull()).first().ingestion_ts == dt.datetime(2024, 2, 1)
+
+
+def test_stored_tables_as_sql_views(spark):
+    from tidemark.plans import refresh
+    from tidemark.plans.store import TableStore
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="views-"))
+    refresh.build_all_tables(store, raw_log(spark, data_dir("sf0.001")))
+    names = store.register_views(prefix="hr_")
+    assert {"hr_staged", "hr_current_state", "hr_history"} <= set(names)
+    active = spark.sql("SELECT count(*) FROM hr_current_state WHERE is_active").first()[0]
+    assert active == temporal.active_entities(store.read("current_state")).count()

@@ -129,3 +129,20 @@ class TableStore:
         jvm = self.spark.sparkContext._jvm
         while self._stashed:
             fs.delete(jvm.org.apache.hadoop.fs.Path(self._stashed.pop()), True)
+
+    def register_views(self, names: list[str] | None = None, prefix: str = "") -> list[str]:
+        """Expose the latest committed versions as temporary views for SQL users.
+
+        Views are lazy: nothing is read until a query runs, and each query sees
+        the version that was latest at registration.  Returns the view names.
+        """
+        fs, root = self._fs_path(self.root)
+        if names is None:
+            names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()] if fs.exists(root) else []
+        registered = []
+        for name in names:
+            df = self.read(name)
+            if df is not None:
+                df.createOrReplaceTempView(f"{prefix}{name}")
+                registered.append(f"{prefix}{name}")
+        return registered
