@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.jobs.common import AFTER_SQL, BEFORE_SQL, CUTOFF, TABLES_SQL, raw_log, staged_full, stamped_by
 from tidemark.operators import incremental, quality, staging
-from tidemark.plans.refresh import STAGED, refresh_staged, write_staged
+from tidemark.plans.refresh import refresh_staged, write_staged
 from tidemark.plans.store import TableStore
 from tidemark.plans.workspace import new_workspace
 
