@@ -48,6 +48,8 @@ JOBS = [
     (questions, "lookup_as_of"),
     (questions, "lookup_as_of_batch"),
     (questions, "department_headcount_series"),
+    (questions, "department_changes"),
+    (checks, "load_audit"),
     (refresh, "build_all_tables"),
     (refresh, "refresh_all"),
     (refresh, "apply_batch"),

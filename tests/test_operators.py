@@ -75,3 +75,17 @@ def test_stored_tables_as_sql_views(spark):
     assert {"hr_staged", "hr_current_state", "hr_history"} <= set(names)
     active = spark.sql("SELECT count(*) FROM hr_current_state WHERE is_active").first()[0]
     assert active == temporal.active_entities(store.read("current_state")).count()
+
+
+def test_load_audit_totals_reconcile(spark):
+    from tidemark.operators import quality
+
+    raw = raw_log(spark, data_dir("odd"))
+    totals = quality.load_audit(raw).agg(
+        *[F.sum(c).alias(c) for c in ("raw_rows", "rejected_rows", "kept_rows", "superseded_rows", "late_rows")]
+    ).first()
+    assert totals.raw_rows == raw.count()
+    assert totals.rejected_rows == staging.rejected_rows(raw).count()
+    assert totals.kept_rows == staging.stage_events(raw).count()
+    assert totals.superseded_rows == staging.superseded_events(raw).count()
+    assert totals.late_rows == quality.late_arrivals(staging.stage_events(raw)).count()

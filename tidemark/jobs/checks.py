@@ -68,3 +68,29 @@ WHERE c.employee_id IS NULL OR o.employee_id IS NULL
    OR c.full_name IS DISTINCT FROM o.full_name OR c.department IS DISTINCT FROM o.department
    OR c.salary IS DISTINCT FROM o.salary OR c.is_active IS DISTINCT FROM o.is_active
    OR c.effective_as_of IS DISTINCT FROM o.valid_from"""
+
+
+def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per delivery: rows delivered, rejected, kept, superseded by other deliveries, and late."""
+    return quality.load_audit(raw_log(spark, base_dir))
+
+
+LOAD_AUDIT_SQL = f"""WITH {TABLES_SQL},
+r AS (
+  SELECT timezone('UTC', ingestion_ts) AS ingestion_ts, count(*) AS raw_rows,
+    count(*) FILTER (WHERE employee_id IS NULL OR event_ts IS NULL) AS rejected_rows
+  FROM employee_events GROUP BY 1),
+k AS (SELECT ingestion_ts, count(*) AS kept_rows FROM staged GROUP BY 1),
+loads AS (SELECT employee_id, ingestion_ts, max(event_ts) AS load_max
+          FROM staged WHERE ingestion_ts IS NOT NULL GROUP BY ALL),
+earlier AS (SELECT employee_id, ingestion_ts,
+  max(load_max) OVER (PARTITION BY employee_id ORDER BY ingestion_ts
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier_max FROM loads),
+l AS (SELECT s.ingestion_ts, count(*) AS late_rows
+      FROM staged s JOIN earlier e USING (employee_id, ingestion_ts)
+      WHERE s.event_ts < e.earlier_max GROUP BY 1)
+SELECT r.ingestion_ts, r.raw_rows, r.rejected_rows, coalesce(k.kept_rows, 0) AS kept_rows,
+  r.raw_rows - r.rejected_rows - coalesce(k.kept_rows, 0) AS superseded_rows,
+  coalesce(l.late_rows, 0) AS late_rows
+FROM r LEFT JOIN k ON r.ingestion_ts IS NOT DISTINCT FROM k.ingestion_ts
+LEFT JOIN l ON r.ingestion_ts IS NOT DISTINCT FROM l.ingestion_ts"""

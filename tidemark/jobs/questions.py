@@ -260,3 +260,16 @@ d AS (
   FROM departments)
 SELECT g.report_id, coalesce(d.department, g.spelling) AS department, d.division, g.headcount, g.payroll
 FROM g LEFT JOIN d ON g.k = d.k"""
+
+
+def department_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version whose department differs (NULL-safely) from the employee's previous version: the moves."""
+    return temporal.value_changes(history_of(spark, base_dir), "department")
+
+
+DEPARTMENT_CHANGES_SQL = f"""WITH {TABLES_SQL},
+v AS (SELECT employee_id, valid_from, department,
+  lag(department) OVER (PARTITION BY employee_id ORDER BY valid_from) AS previous_department,
+  row_number() OVER (PARTITION BY employee_id ORDER BY valid_from) AS n FROM history)
+SELECT employee_id, valid_from, previous_department, department FROM v
+WHERE n > 1 AND department IS DISTINCT FROM previous_department"""
