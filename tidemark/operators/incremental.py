@@ -37,15 +37,21 @@ def key_high_water_marks(staged: DataFrame, spec: ChangeLogSpec = EMPLOYEE_SPEC)
 
 
 def changed_keys(
-    staged: DataFrame, mart: DataFrame, spec: ChangeLogSpec = EMPLOYEE_SPEC, marker: str = LAST_INGESTION_TS
+    staged: DataFrame,
+    mart: DataFrame,
+    spec: ChangeLogSpec = EMPLOYEE_SPEC,
+    marker: str = LAST_INGESTION_TS,
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """Keys whose staged rows are newer than the mart's marker, or that the mart lacks.
 
     The mart is reduced to one marker per key first (history repeats it on every
     version), then left-joined: both sides are small per-key aggregates.
+    ``marks`` may pass the staged log's :func:`key_high_water_marks` when
+    several marts are refreshed from one staged log.
     """
     keys = list(spec.keys)
-    marks = key_high_water_marks(staged, spec)
+    marks = key_high_water_marks(staged, spec) if marks is None else marks
     seen = mart.groupBy(*keys).agg(F.max(marker).alias("_marker"), F.lit(True).alias("_seen"))
     j = marks.join(seen, keys, "left")
     newer = F.col("_seen").isNull() | (F.col("max_ingestion_ts") > F.col("_marker"))

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.columns import epoch_ntz
-from tidemark.operators.incremental import changed_keys
+from tidemark.operators.incremental import changed_keys, key_high_water_marks
 from tidemark.operators.merge import upsert
 from tidemark.operators.scd import current_state, history
 from tidemark.operators.staging import (
@@ -110,13 +110,17 @@ def refresh_staged(store: TableStore, raw: DataFrame, spec: ChangeLogSpec = EMPL
 
 
 def refresh_current(
-    store: TableStore, staged: DataFrame, spec: ChangeLogSpec = EMPLOYEE_SPEC, keys: DataFrame | None = None
+    store: TableStore,
+    staged: DataFrame,
+    spec: ChangeLogSpec = EMPLOYEE_SPEC,
+    keys: DataFrame | None = None,
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """Recompute changed keys of current state and upsert them (full build when missing or empty)."""
     target = store.read(CURRENT)
     if target is None:
         return write_current(store, current_state(staged, spec), spec)
-    changed = store.stash(changed_keys(staged, target, spec) if keys is None else keys)
+    changed = store.stash(changed_keys(staged, target, spec, marks=marks) if keys is None else keys)
     if changed.isEmpty():
         return target
     fresh = store.stash(current_state(staged.join(changed, list(spec.keys), "left_semi"), spec))
@@ -129,12 +133,13 @@ def refresh_history(
     spec: ChangeLogSpec = EMPLOYEE_SPEC,
     policy: SkewPolicy | None = DEFAULT_POLICY,
     keys: DataFrame | None = None,
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """Recompute whole timelines of changed keys and upsert them (full build when missing or empty)."""
     target = store.read(HISTORY)
     if target is None:
         return write_history(store, history(staged, spec, policy), spec)
-    changed = store.stash(changed_keys(staged, target, spec) if keys is None else keys)
+    changed = store.stash(changed_keys(staged, target, spec, marks=marks) if keys is None else keys)
     if changed.isEmpty():
         return target
     fresh = store.stash(history(staged.join(changed, list(spec.keys), "left_semi"), spec, policy))
@@ -156,8 +161,10 @@ def refresh_all(
     """
     interrupted = {n: store.uncommitted(n) for n in (STAGED, CURRENT, HISTORY) if store.uncommitted(n)}
     staged = refresh_staged(store, raw, spec)
-    current = refresh_current(store, staged, spec)
-    hist = refresh_history(store, staged, spec, policy)
+    # Per-key high-water marks of the staged log, shared by both marts.
+    marks = store.stash(key_high_water_marks(staged, spec))
+    current = refresh_current(store, staged, spec, marks=marks)
+    hist = refresh_history(store, staged, spec, policy, marks=marks)
     store.clear_stash()
     return Tables(staged, current, hist, interrupted)
 
