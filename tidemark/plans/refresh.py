@@ -46,6 +46,10 @@ from tidemark.operators.timeline import DEFAULT_POLICY, SkewPolicy
 from tidemark.plans.store import TableStore
 from tidemark.spec import EMPLOYEE_SPEC, VALID_FROM, ChangeLogSpec
 
+# Stashed key sets and slices at most this large on storage (compressed Parquet)
+# are broadcast into the joins with the stored tables.
+BROADCAST_BYTES = 32 * 1024 * 1024
+
 STAGED = "staged"
 CURRENT = "current_state"
 HISTORY = "history"
@@ -103,7 +107,7 @@ def refresh_staged(store: TableStore, raw: DataFrame, spec: ChangeLogSpec = EMPL
         return write_staged(store, stage_events(raw.where(F.col(spec.ingestion_ts).isNotNull()), spec), spec)
     # An empty stored log has no mark, so every stamped row is new: a full build.
     new = filter_new_events(normalize_events(raw, spec), staged, spec).where(has_identity(spec))
-    fresh = store.stash(dedup_events(new, spec))
+    fresh = store.stash(dedup_events(new, spec), BROADCAST_BYTES)
     if fresh.isEmpty():
         return staged
     return write_staged(store, upsert(staged, fresh, spec.identity), spec)
@@ -120,10 +124,12 @@ def refresh_current(
     target = store.read(CURRENT)
     if target is None:
         return write_current(store, current_state(staged, spec), spec)
-    changed = store.stash(changed_keys(staged, target, spec, marks=marks) if keys is None else keys)
+    found = changed_keys(staged, target, spec, marks=marks) if keys is None else keys
+    changed = store.stash(found, BROADCAST_BYTES)
     if changed.isEmpty():
         return target
-    fresh = store.stash(current_state(staged.join(changed, list(spec.keys), "left_semi"), spec))
+    slice_ = staged.join(changed, list(spec.keys), "left_semi")
+    fresh = store.stash(current_state(slice_, spec), BROADCAST_BYTES)
     return write_current(store, upsert(target, fresh, spec.keys), spec)
 
 
@@ -139,10 +145,12 @@ def refresh_history(
     target = store.read(HISTORY)
     if target is None:
         return write_history(store, history(staged, spec, policy), spec)
-    changed = store.stash(changed_keys(staged, target, spec, marks=marks) if keys is None else keys)
+    found = changed_keys(staged, target, spec, marks=marks) if keys is None else keys
+    changed = store.stash(found, BROADCAST_BYTES)
     if changed.isEmpty():
         return target
-    fresh = store.stash(history(staged.join(changed, list(spec.keys), "left_semi"), spec, policy))
+    slice_ = staged.join(changed, list(spec.keys), "left_semi")
+    fresh = store.stash(history(slice_, spec, policy), BROADCAST_BYTES)
     return write_history(store, upsert(target, fresh, [*spec.keys, VALID_FROM]), spec)
 
 
