@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session, the test-data folders and a DuckDB oracle."""
+"""Shared fixtures: a local Spark session, the test-data folders and DuckDB for stated SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows its SQL states (sf0.001 and the odd tables)."""
+"""Every job with stated SQL returns exactly the rows its SQL states (sf0.001 and the odd tables)."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import pytest
 from tests.conftest import assert_same_rows, data_dir
 from tidemark.jobs import checks, loading, marts, questions, refresh, staging
 
-# (module, job) pairs; the reference SQL is the module's <JOB>_SQL constant.
+# (module, job) pairs; the SQL stating each answer is the module's <JOB>_SQL constant.
 JOBS = [
     (marts, "forward_filled_log"),
     (marts, "current_state_full"),

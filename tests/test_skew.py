@@ -1,4 +1,4 @@
-"""With hot keys split aggressively, results on the real tables still equal the reference SQL."""
+"""With hot keys split aggressively, results on the real tables still equal the stated SQL."""
 
 from __future__ import annotations
 
