@@ -114,7 +114,8 @@ def superseded_events(raw: DataFrame, spec: ChangeLogSpec = EMPLOYEE_SPEC) -> Da
     norm = normalize_events(raw, spec).where(has_identity(spec))
     cols = spec.staged_columns
     counted = norm.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    winners = norm.groupBy(*spec.identity).agg(F.max(_winner_struct(spec)).alias("_w"))
+    # Winners come from the already collapsed distinct rows: one pass over the log.
+    winners = counted.groupBy(*spec.identity).agg(F.max(_winner_struct(spec)).alias("_w"))
     joined = counted.join(winners, spec.identity, "inner")
     is_winner = F.col("_w") == _winner_struct(spec)
     losers = joined.select(
