@@ -89,3 +89,9 @@ def test_load_audit_totals_reconcile(spark):
     assert totals.kept_rows == staging.stage_events(raw).count()
     assert totals.superseded_rows == staging.superseded_events(raw).count()
     assert totals.late_rows == quality.late_arrivals(staging.stage_events(raw)).count()
+
+
+def test_current_state_equals_open_history_versions(spark):
+    staged = staging.stage_events(raw_log(spark, data_dir("odd")))
+    hist = scd.history(staged)
+    assert rows_of(scd.current_from_history(hist).collect()) == rows_of(scd.current_state(staged).collect())
