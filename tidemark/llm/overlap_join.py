@@ -37,8 +37,8 @@ from tidemark.plans.workspace import shared_root
 #: Shingles that one search holds at most per piece of a large group.
 PIECE_SHINGLES = 200_000
 
-#: Weighs a merge step against a binary search when lists are divided.
-MERGE_COST = 0.0085
+#: Weighs a binary search against a merge step when lists are divided; merging is by far the slower one here.
+MERGE_COST = 0.001
 
 
 def size_classes(largest: int) -> list[int]:

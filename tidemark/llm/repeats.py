@@ -91,6 +91,7 @@ class Runs:
 
 def _sort_runs(asked: pa.Table) -> pa.Table:
     """Which runs are repeated as a whole, and which must list their windows for the second pass."""
+    asked = asked.sort_by("block")  # of equal runs the same one must list its windows whenever this is run again
     keys, cuts = blocks.unpacked(asked["keys"], U)
     notes, _ = blocks.unpacked(asked["notes"], U)
     order = np.lexsort((notes, keys))
