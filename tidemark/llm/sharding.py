@@ -22,7 +22,7 @@ def _spread(values: list[int]) -> F.Column:
     return F.array(*(F.lit(v).cast("long") for v in values))
 
 
-def shard_documents(docs: DataFrame, shards: int = 40, rounds: int = 3) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 40, rounds: int = 4) -> DataFrame:
     """Deal documents into `shards` shards whose numbers of documents differ by one at most.
 
     `docs` needs `doc_id` and `text`; other columns are ignored.  Returns per
@@ -30,6 +30,8 @@ def shard_documents(docs: DataFrame, shards: int = 40, rounds: int = 3) -> DataF
     `shard`, `slot` (its place in the shard, without gaps from 0) and `linked`
     (number of documents with the same text, itself included).  Null texts count
     as empty.  Rows with a null or repeated doc_id are dealt out like others.
+    Links are cut only where quotas ask for it: in groups larger than a shard,
+    and where linked documents leave no others to make way.
     """
     shared_root(docs.sparkSession)  # sets the checkpoint folder
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -41,15 +43,24 @@ def shard_documents(docs: DataFrame, shards: int = 40, rounds: int = 3) -> DataF
     quota = [total // shards + (s < total % shards) for s in range(shards)]
 
     for turn in range(rounds):
-        sizes = _sizes(base, shards)
+        # A shard has room for linked documents up to its quota; others make way at the end.
+        sizes = _sizes(base.where("linked > 1"), shards)
+        room = [max(0, quota[s] - sizes[s]) if sizes[s] < 0.95 * quota[s] else 0 for s in range(shards)]  # nearly full is full
         votes = base.where("linked > 1").groupBy("twin", "shard").agg(F.count("*").alias("votes"))
-        best = votes.groupBy("twin").agg(F.max_by("shard", F.struct("votes", F.xxhash64("twin", "shard"))).alias("target"), F.max("votes").alias("there"), F.sum("votes").alias("all"))
-        asked = {r.target: r.n for r in best.groupBy("target").agg(F.sum(F.col("all") - F.col("there")).alias("n")).collect()}  # a row per shard
-        # Documents without links make room for linked ones, up to half of a shard in each round.
-        share = [min(1.0, (quota[s] + quota[s] // 2 - sizes[s]) / max(asked.get(s, 0), 1)) for s in range(shards)]
-        admitted = F.expr(f"pmod(xxhash64(doc_id, {turn}), 1000000) / 1000000") < F.element_at(F.array(*map(F.lit, share)), (F.col("target") + 1).cast("int"))
-        moved = F.when(F.col("target").isNotNull() & admitted, F.col("target")).otherwise(F.col("shard"))
-        base = base.join(best.select("twin", "target"), "twin", "left").withColumn("shard", moved).drop("target").checkpoint()
+        open_ = F.element_at(_spread(room), (F.col("shard") + 1).cast("int")) > 0
+        tie = F.xxhash64("twin", "shard")
+        best = votes.groupBy("twin").agg(
+            F.max_by("shard", F.when(open_, F.struct("votes", tie))).alias("target"),
+            F.max(F.when(open_, F.struct("votes", tie))).alias("most"),
+            F.map_from_entries(F.collect_list(F.struct("shard", F.struct("votes", tie)))).alias("votes"),  # an entry per shard at most
+        )
+        wish = base.where("linked > 1").join(best, "twin").where(F.col("votes")[F.col("shard")] < F.col("most"))
+        asked = {r.target: r["count"] for r in wish.groupBy("target").count().collect()}
+        share = F.array(*(F.lit(min(1.0, room[s] / max(asked.get(s, 0), 1))) for s in range(shards)))
+        goes = F.col("votes")[F.col("shard")] < F.col("most")
+        goes &= F.expr(f"pmod(xxhash64(doc_id, {turn}), 1000000) / 1000000") < F.element_at(share, (F.col("target") + 1).cast("int"))
+        base = base.join(best, "twin", "left").withColumn("shard", F.when(goes, F.col("target")).otherwise(F.col("shard")))
+        base = base.drop("target", "most", "votes").checkpoint()
 
     # Number the documents of each shard, linked ones first: running totals over small cells, then places within each cell.
     cells = max(1, total // (shards * NUMBERED))
