@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.conftest import rows_of
 from tests.helpers import raw
 from tidemark.operators import incremental, quality, scd, staging
-from tidemark.plans import refresh
+from tidemark.plans import buckets, refresh
 from tidemark.plans.store import TableStore
 
 
@@ -42,13 +42,35 @@ def _random_log(seed: int, keys: int = 6, rows: int = 70):
 def test_replay_equals_full_build(spark, seed):
     log = raw(spark, _random_log(seed))
     full_staged = staging.stage_events(log.where(F.col("ingestion_ts").isNotNull()))
-    store = TableStore(spark, tempfile.mkdtemp(prefix="replay-"))
-    tables = refresh.replay_batches(store, log)
+    store = buckets.BucketStore(spark, tempfile.mkdtemp(prefix="replay-"), buckets=3)
+    tables = buckets.replay_batches(store, log)
     assert rows_of(tables.staged.collect()) == rows_of(full_staged.collect())
     assert rows_of(tables.current.collect()) == rows_of(scd.current_state(full_staged).collect())
     assert rows_of(tables.history.collect()) == rows_of(scd.history(full_staged).collect())
     assert quality.diff_rows(tables.history, scd.history(full_staged), "a", "b").count() == 0
-    # A second run with nothing new writes nothing.
+
+
+def test_a_load_rewrites_only_the_buckets_of_its_keys(spark):
+    event = lambda key, day, load: (key, "A", "X", 10, "update", f"2024-01-{day:02d} 00:00:00", f"2024-02-{load:02d} 00:00:00")
+    store = buckets.BucketStore(spark, tempfile.mkdtemp(prefix="touched-"), buckets=8)
+    buckets.apply_load(store, raw(spark, [event(k, 1, 1) for k in range(40)]))
+    before = dict(store.newest("history"))
+    late = raw(spark, [event(7, 5, 2)])
+    buckets.apply_load(store, late)
+    changed = [b for b, v in store.newest("history").items() if v != before[b]]
+    assert len(changed) == 1
+    assert store.read("history").count() == 41
+    # The same load again changes nothing, and another store object reads the same tables.
+    buckets.apply_load(store, late)
+    again = buckets.BucketStore(spark, store.root, buckets=8)
+    assert rows_of(again.read("history").collect()) == rows_of(store.read("history").collect())
+    assert again.read("staged").count() == 41
+
+
+def test_a_refresh_with_nothing_new_writes_nothing(spark):
+    log = raw(spark, _random_log(4))
+    store = TableStore(spark, tempfile.mkdtemp(prefix="idle-"))
+    refresh.refresh_all(store, log)
     versions = {n: store.latest(n) for n in ("staged", "current_state", "history")}
     refresh.refresh_all(store, log)
     assert versions == {n: store.latest(n) for n in ("staged", "current_state", "history")}

@@ -11,7 +11,6 @@ against Parquet files, not against a growing chain of upserts.
   recomputes every key, which is a full build).  A run with nothing new writes
   nothing, so repeating it is a cheap no-op.
 - :func:`apply_batch` carries one delivery through the three tables.
-- :func:`replay_batches` builds the tables load by load in stamp order.
 
 The two marts depend only on the staged log, never on each other; a mart
 that missed runs catches up through its own progress markers.
@@ -205,21 +204,3 @@ def load_stamps(raw: DataFrame, spec: ChangeLogSpec = EMPLOYEE_SPEC) -> list[int
     """
     rows = raw.select(_stamp_micros(raw, spec).alias("_s")).where(F.col("_s").isNotNull()).distinct()
     return [r[0] for r in rows.orderBy("_s").collect()]
-
-
-def replay_batches(
-    store: TableStore,
-    raw: DataFrame,
-    spec: ChangeLogSpec = EMPLOYEE_SPEC,
-    policy: SkewPolicy | None = DEFAULT_POLICY,
-) -> Tables:
-    """Build all three tables load by load in stamp order, one incremental run per load.
-
-    Each run sees the raw log as it stood after that load, so the result must
-    equal one full build over every stamped row.
-    """
-    tables = Tables(None, None, None)
-    micros = _stamp_micros(raw, spec)
-    for s in load_stamps(raw, spec):
-        tables = refresh_all(store, raw.where(micros <= F.lit(s)), spec, policy)
-    return tables
