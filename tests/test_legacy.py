@@ -49,3 +49,13 @@ def test_rejected_forms(spark):
         "14": "salary", "15": "salary", "16": "salary",
         "17": "event_ts", "18": "event_ts", "19": "event_ts", "20": "event_ts",
     }
+
+
+def test_line_breaks_after_a_value_are_rejected(spark):
+    _, bad = _parse(spark, [
+        ("12\n", "A", "X", "1", "update", "2024-01-02 03:04:05"),
+        ("13", "A", "X", "1\n", "update", "2024-01-02 03:04:05"),
+        ("14", "A", "X", "1", "update", "2024-01-02 03:04:05\n"),
+        ("15", "A", "X", "1", "update", "2024-01-02\n"),
+    ])
+    assert bad == {"12\n": "employee_id", "13": "salary", "14": "event_ts", "15": "event_ts"}

@@ -11,6 +11,8 @@ from tidemark.operators import scd, staging
 from tidemark.operators.merge import sync_schema, upsert
 from tidemark.sources.legacy import load_legacy_export as parse_export
 from tidemark.sources.tables import append_events, read_table, stamp
+from tidemark.plans.refresh import write_current, write_history, write_staged
+from tidemark.plans.store import TableStore
 from tidemark.plans.workspace import new_workspace
 from tidemark.spec import EMPLOYEE_SPEC
 
@@ -32,8 +34,12 @@ V2_STAGED_SCHEMA = T.StructType(
 
 
 def load_legacy_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The valid rows of the untyped legacy export, parsed to declared types."""
-    valid, _ = parse_export(read_table(spark, base_dir, "legacy_export"))
+    """The valid rows of the untyped legacy export, parsed to declared types.
+
+    Invalid rows are stored as the ``quarantine`` table, each with its failing column.
+    """
+    valid, invalid = parse_export(read_table(spark, base_dir, "legacy_export"))
+    TableStore(spark, new_workspace(spark, "legacy-export")).write("quarantine", invalid)
     return valid
 
 
@@ -82,8 +88,8 @@ def _v2_staged(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sync_schema_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the later-schema deliveries into the staged log, following the new column set."""
-    return _v2_staged(spark, base_dir)
+    """Merge the later-schema deliveries into the staged log, following the new column set, and store it."""
+    return write_staged(TableStore(spark, new_workspace(spark, "schema-sync")), _v2_staged(spark, base_dir), V2_SPEC).select(*V2_STAGED_SCHEMA.fieldNames())
 
 
 SYNC_SCHEMA_BATCH_SQL = f"""WITH {TABLES_SQL},
@@ -105,10 +111,14 @@ UNION ALL SELECT * FROM v2_staged"""
 
 
 def marts_after_schema_change(spark: SparkSession, base_dir: str) -> DataFrame:
-    """History rebuilt on the staged log after the source dropped full_name and added work_location.
+    """Both marts rebuilt and stored on the staged log after the source dropped full_name and added work_location.
 
     Attributes now are department, salary (widened) and work_location; each is
     forward-filled along the timeline exactly as before, so the old log's
     department and salary carry into the new deliveries until they change.
+    Returns history.
     """
-    return scd.history(_v2_staged(spark, base_dir), V2_SPEC)
+    store = TableStore(spark, new_workspace(spark, "schema-change"))
+    staged = write_staged(store, _v2_staged(spark, base_dir), V2_SPEC)
+    write_current(store, scd.current_state(staged, V2_SPEC), V2_SPEC)
+    return write_history(store, scd.history(staged, V2_SPEC), V2_SPEC)

@@ -22,16 +22,16 @@ SELECT employee_id, full_name, department, salary, op, event_ts, ingestion_ts FR
 
 
 def current_state_full(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current state: one row per employee with the latest filled values and the activity flag."""
-    return current_of(spark, base_dir)
+    """Build and store current state: one row per employee with the latest filled values and the activity flag."""
+    return write_current(TableStore(spark, new_workspace(spark, "current")), current_of(spark, base_dir))
 
 
 CURRENT_STATE_FULL_SQL = f"WITH {TABLES_SQL} SELECT * FROM current_state"
 
 
 def history_full(spark: SparkSession, base_dir: str) -> DataFrame:
-    """History: one version per staged event with half-open validity intervals."""
-    return history_of(spark, base_dir)
+    """Build and store history: one version per staged event with half-open validity intervals."""
+    return write_history(TableStore(spark, new_workspace(spark, "history")), history_of(spark, base_dir))
 
 
 HISTORY_FULL_SQL = f"WITH {TABLES_SQL} SELECT * FROM history"

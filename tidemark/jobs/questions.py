@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ntz
-from tidemark.jobs.common import TABLES_SQL, current_of, history_of
-from tidemark.operators import temporal
+from tidemark.jobs.common import TABLES_SQL, current_of, history_of, staged_full
+from tidemark.operators import scd, temporal
 from tidemark.sources.tables import read_table
 
 TEST_ACCOUNT = 1000  # the employee most lookups are about
@@ -139,10 +139,15 @@ SELECT employee_id, valid_from, previous_salary, salary FROM v
 WHERE n > 1 AND salary IS DISTINCT FROM previous_salary"""
 
 
+def _state_at(spark: SparkSession, base_dir: str, at: str, key: int | None = None) -> DataFrame:
+    """Current state as of ``at``: events up to then decide it, so no history is built."""
+    known = staged_full(spark, base_dir).where(F.col("event_ts") <= ntz(at))
+    return scd.current_state(known if key is None else known.where(F.col("employee_id") == key))
+
+
 def snapshot_as_of(spark: SparkSession, base_dir: str, at: str = YEAR_END) -> DataFrame:
     """Who was active at instant ``at``, and with what values then."""
-    snap = temporal.snapshot_as_of(history_of(spark, base_dir), ntz(at), active_only=True)
-    return snap.select(*OUT)
+    return _state_at(spark, base_dir, at).where("is_active").select(*OUT)
 
 
 SNAPSHOT_AS_OF_SQL = f"""WITH {TABLES_SQL}
@@ -153,8 +158,7 @@ WHERE valid_from <= TIMESTAMP '2024-12-31 23:59:59'
 
 def state_as_of_all_keys(spark: SparkSession, base_dir: str, at: str = YEAR_END) -> DataFrame:
     """Every employee's version at ``at``, deleted ones included, with the activity flag."""
-    snap = temporal.snapshot_as_of(history_of(spark, base_dir), ntz(at), active_only=False)
-    return snap.select(*OUT, "is_active")
+    return _state_at(spark, base_dir, at).select(*OUT, "is_active")
 
 
 STATE_AS_OF_ALL_KEYS_SQL = f"""WITH {TABLES_SQL}
@@ -210,7 +214,7 @@ JOIN first f ON f.employee_id = c.employee_id"""
 
 def lookup_as_of(spark: SparkSession, base_dir: str, key: int = TEST_ACCOUNT, at: str = EARLY_2024) -> DataFrame:
     """One employee's values at ``at``, even if deleted then."""
-    return temporal.lookup_as_of(history_of(spark, base_dir), key, ntz(at))
+    return _state_at(spark, base_dir, at, key).select(*OUT)
 
 
 LOOKUP_AS_OF_SQL = f"""WITH {TABLES_SQL}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs.common import AFTER_SQL, BEFORE_SQL, CUTOFF, TABLES_SQL, raw_log, staged_full, stamped_by
 from tidemark.operators import incremental, quality, staging
-from tidemark.plans.refresh import refresh_staged, write_staged
+from tidemark.plans.refresh import REJECTED, refresh_staged, write_staged
 from tidemark.plans.store import TableStore
 from tidemark.plans.workspace import new_workspace
 
@@ -23,8 +23,13 @@ FROM employee_events"""
 
 
 def stage_full(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Full build of the staged log: one row per (employee, event time), latest delivery winning whole."""
-    return staged_full(spark, base_dir)
+    """Build and store the staged log: one row per (employee, event time), latest delivery winning whole.
+
+    Rows without an employee or event time are stored beside it, with the reason.
+    """
+    store, raw = TableStore(spark, new_workspace(spark, "stage")), raw_log(spark, base_dir)
+    store.write(REJECTED, staging.rejected_rows(raw))
+    return write_staged(store, staging.stage_events(raw))
 
 
 STAGE_FULL_SQL = f"WITH {TABLES_SQL} SELECT * FROM staged"
