@@ -20,6 +20,8 @@ holds the texts around them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -130,7 +132,7 @@ def repeated_spans(runs: Runs, whole: np.ndarray, single: np.ndarray, length: in
     return np.cumsum(depth[:-1], dtype=np.int32) > 0
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, as_text: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, as_text: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Cut every byte that lies in a repeated passage of `length` bytes.
 
     `docs` needs `doc_id` and `text`; other columns are ignored.  A passage is
@@ -141,11 +143,12 @@ def remove_repeats(docs: DataFrame, length: int = 200, as_text: bool = False) ->
     Returns for each row `doc_id`, `n_bytes`, `spans` (the removed stretches as
     an array of start and end, in bytes) and `kept` (the remaining bytes; a cut
     can fall inside a character).  With `as_text`, `kept` is a string, without
-    characters of which a part was cut.  A null text counts as empty.  Rows with equal
+    characters of which a part was cut.  Columns named in `keep` follow.  A null text counts as empty.  Rows with equal
     or null doc_id are separate texts.
     """
     count = shares(docs.sparkSession, docs)
-    texts = blocks.in_blocks(docs, count)
+    texts = blocks.in_blocks(docs, count, *(F.col(c) for c in keep))
+    more = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
 
     def ask_runs(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
         runs = Runs(blocks.in_order(block), length)
@@ -180,6 +183,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, as_text: bool = False) ->
                 "n_bytes": np.diff(runs.offsets),
                 "spans": pa.array(spans, kind),
                 "kept": pa.array(kept, pa.string() if as_text else pa.binary()),
+                **{c: block[c] for c in keep},
             }
         )
 
@@ -189,5 +193,5 @@ def remove_repeats(docs: DataFrame, length: int = 200, as_text: bool = False) ->
     single = asked.groupBy("share").applyInArrow(_sort_windows, blocks.ANSWERS)
     answers = whole.withColumn("pass", F.lit(1)).union(single.withColumn("pass", F.lit(2)))
     return by_block.cogroup(answers.groupBy("block")).applyInArrow(
-        cut, f"doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept {'string' if as_text else 'binary'}"
+        cut, f"doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept {'string' if as_text else 'binary'}{more}"
     )
