@@ -15,6 +15,17 @@ from tidemark.plans.workspace import new_workspace
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def without(spark: SparkSession, docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Documents whose id is not in `dropped`.
+
+    The ids are stored first: Spark then knows their size when it plans the
+    join, and shuffles the texts only if there are too many ids to broadcast.
+    """
+    path = new_workspace(spark, "dropped")
+    dropped.select("doc_id").distinct().coalesce(4).write.parquet(path)
+    return docs.join(spark.read.parquet(path), "doc_id", "left_anti").select(COLUMNS)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality.train_quality(jobs.labelled_texts(docs, jobs.table(spark, sf_dir, "labels")))
@@ -24,20 +35,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicate documents, keep the one with the smallest id."""
     groups = overlap_join.similar_documents(docs, n=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(COLUMNS)
+    return without(spark, docs, groups.where("doc_id <> component_id"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur more than once; a document goes if that leaves nothing but white space."""
-    cut = repeats.remove_repeats(docs, length=200, as_text=True).select("doc_id", F.size("spans").alias("cuts"), F.col("kept").alias("text"))
+    cut = repeats.remove_repeats(docs, length=200, as_text=True, keep=["lang", "source"])
+    cut = cut.withColumnsRenamed({"kept": "text"}).withColumn("cuts", F.size("spans"))
     left = cut.where("cuts = 0 or text rlike '\\\\S'").withColumn("n_chars", F.length("text").cast("long"))
-    return docs.select("doc_id", "lang", "source").join(left, "doc_id").select(COLUMNS)
+    return left.select(COLUMNS)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     leaks = decontaminate.contained_items(docs, jobs.table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(COLUMNS)
+    return without(spark, docs, leaks)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
