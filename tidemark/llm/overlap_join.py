@@ -35,7 +35,7 @@ from tidemark.llm.textbytes import U, mix, shares, shingle_sets
 from tidemark.plans.workspace import shared_root
 
 #: Shingles that one search holds at most per piece of a large group.
-PIECE_SHINGLES = 200_000
+PIECE_SHINGLES = 1_500_000
 
 #: Weighs a binary search against a merge step when lists are divided; merging is by far the slower one here.
 MERGE_COST = 0.001
