@@ -31,7 +31,7 @@ def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Component of each linked node, for links with the integer columns `a` and `b`.
+    """Component of each linked node, for links with the columns `a` and `b`, integers or structs of them.
 
     Returns `node` and `component`, the smallest node that links lead to, for
     every node but those smallest ones.  Alternates the "large star" and "small

@@ -7,7 +7,7 @@ n-word shingles is at least a given percentage.
    every set's shingles by hash into more than D parts leaves at least one part
    equal in both, so documents that share no equal part can't be linked.  Each
    document sends one fingerprint per part; equal fingerprints connect
-   documents into candidate groups.
+   documents of about the same size into candidate groups.
 2. *Search.*  Each group is searched with DivideSkip: an inverted list per
    shingle holds the documents that have it.  For each document the longest of
    its lists are set aside, the short ones are heap-merged, and a document that
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import cache
 from itertools import groupby
 
 import numpy as np
@@ -37,6 +38,9 @@ from tidemark.plans.workspace import shared_root
 #: Shingles that one search holds at most per piece of a large group.
 PIECE_SHINGLES = 1_500_000
 
+#: Top bits of a fingerprint that hold its size class; there are fewer than 70 classes.
+CLASS_BITS = 7
+
 #: Weighs a binary search against a merge step when lists are divided; merging is by far the slower one here.
 MERGE_COST = 0.001
 
@@ -49,13 +53,30 @@ def size_classes(largest: int) -> list[int]:
     return bounds
 
 
+@cache
+def parts_for(least: int, differ: int) -> int:
+    """Parts to deal sets into, so that more than `differ` of them are filled even by a set of only `least` shingles.
+
+    That holds but for one set in a thousand or fewer; very small sets get four parts a shingle.
+    """
+    parts = differ + 2
+    while parts < 4 * least:
+        empty = np.exp(-least / parts)
+        spread = np.sqrt(parts * max(0.0, empty - (1 + least / parts) * empty**2))
+        if parts * (1 - empty) - 3 * spread > differ:
+            break
+        parts += 1 + parts // 50
+    return parts
+
+
 def part_fingerprints(shingles: np.ndarray, percent: int, bounds: list[int]) -> np.ndarray:
     """Fingerprints of which two sets share at least one if they are linked and not equal.
 
     A set belongs to the class of its size and, if a linked set can be in the
     next class, to that one too.  Within a class linked sets differ in at most D
-    shingles; with D + 1 + s parts at least 1 + s are equal, so one of those is
-    not empty unless the set has over s empty parts, which then adds a common mark.
+    shingles, so at most D of their parts differ.  If a set fills more than D
+    parts, one of those is equal in both; a set that fills fewer adds a common
+    mark.  The top bits of a fingerprint are its class.
     """
     size, found = len(shingles), []
     own = int(np.searchsorted(bounds, size, "right")) - 1
@@ -66,18 +87,32 @@ def part_fingerprints(shingles: np.ndarray, percent: int, bounds: list[int]) ->
         differ = 2 * top * (100 - percent) // (100 + percent)
         if not differ:
             continue
-        spare = 3 + differ // 25
-        parts = differ + 1 + spare
+        parts = parts_for(-(-percent * bounds[level] // 100), differ)
         part = (shingles % U(parts)).astype(np.int64)
         value = np.zeros(parts, U)
         np.add.at(value, part, mix(shingles))
         full = np.bincount(part, minlength=parts) > 0
-        found.append(mix(value + mix(np.arange(parts, dtype=U) + U(level << 32)))[full])
-        if parts - full.sum() > spare:
-            found.append(mix(np.array([level + 1], U) << U(40)))
+        marks = mix(value + mix(np.arange(parts, dtype=U)))[full]
+        if full.sum() <= differ:
+            marks = np.append(marks, U(0))
+        found.append(in_class(marks, level))
     return np.concatenate(found) if found else np.zeros(0, U)
 
 
+def in_class(marks: np.ndarray, level: int) -> np.ndarray:
+    """Fingerprints with the size class in their top bits."""
+    return (marks >> U(CLASS_BITS)) | U(level << (64 - CLASS_BITS))
+
+
+def connections(value: np.ndarray, doc: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each size class the links that connect documents with equal fingerprints; both arrays are sorted by fingerprint."""
+    again = np.flatnonzero(value[1:] == value[:-1]) + 1
+    level = value[again] >> U(64 - CLASS_BITS)
+    for one in np.unique(level):
+        at = again[level == one]
+        yield int(one), *forest(doc[at], doc[at - 1])
+
+
 def _describe(n: int):
     """Of each document the size and a fingerprint of its shingle set."""
 
@@ -105,9 +140,11 @@ def _fingerprints(n: int, percent: int, shares: int):
             value, doc = value[order], doc[order]
             again = np.append(False, value[1:] == value[:-1])
             # Documents dropped from a fingerprint stay connected with its first one through a fingerprint of their own.
-            a, b = forest(doc[again], doc[np.maximum.accumulate(np.where(again, 0, np.arange(len(doc))))][again])
-            link = mix(a.astype(U) ^ mix(b.astype(U)))
-            value, doc = np.concatenate([value[~again], link, link]), np.concatenate([doc[~again], a, b])
+            kept = [(value[~again], doc[~again])]
+            for level, a, b in connections(value, doc):
+                link = in_class(mix(a.astype(U) ^ mix(b.astype(U))), level)
+                kept += [(link, a), (link, b)]
+            value, doc = (np.concatenate(x) for x in zip(*kept, strict=True))
             share = (value % U(shares)).astype(np.int64)
             order = np.argsort(share, kind="stable")
             value, doc, cuts = value[order], doc[order], np.searchsorted(share[order], np.arange(shares + 1))
@@ -125,14 +162,12 @@ def _fingerprints(n: int, percent: int, shares: int):
 
 
 def _meet(table: pa.Table) -> pa.Table:
-    """Links that connect documents with equal fingerprints."""
+    """Links that connect documents with equal fingerprints, by size class."""
     value = np.concatenate([np.frombuffer(x.as_buffer(), U) for x in table["prints"]])
     doc = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table["docs"]])
     order = np.lexsort((doc, value))
-    value, doc = value[order], doc[order]
-    again = np.flatnonzero(value[1:] == value[:-1]) + 1
-    a, b = forest(doc[again], doc[again - 1])
-    return pa.table({"a": a, "b": b})
+    found = [pa.table({"level": pa.array([level] * len(a), pa.int64()), "a": a, "b": b}) for level, a, b in connections(value[order], doc[order])]
+    return pa.concat_tables([pa.table({x: pa.array([], pa.int64()) for x in ("level", "a", "b")}), *found])
 
 
 class InvertedLists:
@@ -230,10 +265,10 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     sets = sets.join(equal, ["set_a", "set_b", "n_shingles"], "left")
 
     prints = known.mapInArrow(_fingerprints(n, percent, count), "share long, prints binary, docs binary")
-    near = prints.groupBy("share").applyInArrow(_meet, "a long, b long")
-    groups = components(near)
-    members = groups.union(groups.select("component", "component").distinct())
-    members = members.join(sets.where("doc_id = first").select(F.col("doc_id").alias("node"), "n_shingles"), "node").checkpoint()
+    near = prints.groupBy("share").applyInArrow(_meet, "level long, a long, b long")
+    groups = components(near.select(F.struct("level", F.col("a").alias("doc")).alias("a"), F.struct("level", F.col("b").alias("doc")).alias("b")))
+    members = groups.union(groups.select("component", "component").distinct()).select(F.col("node.doc").alias("doc_id"), "component")
+    members = members.join(sets.where("doc_id = first").select("doc_id", "n_shingles"), "doc_id").checkpoint()
 
     weights = members.groupBy("component").agg(F.sum("n_shingles").alias("weight"), F.count("*").alias("n")).where("n > 1")
     small = max(1, -(-(weights.agg(F.sum("weight")).first()[0] or 0) // PIECE_SHINGLES))
@@ -241,11 +276,11 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     placed = (
         members.join(weights, "component")
         .withColumn("pieces", cut)
-        .withColumn("own", F.expr("pmod(xxhash64(node), pieces)"))
+        .withColumn("own", F.expr("pmod(xxhash64(doc_id), pieces)"))
         .withColumn("other", F.explode(F.expr("sequence(0L, pieces - 1)")))
         .select(
-            F.col("node").alias("doc_id"),
-            F.when(F.col("pieces") > 1, F.col("component")).otherwise(F.expr(f"-1 - pmod(xxhash64(component), {small})")).alias("block"),
+            "doc_id",
+            F.when(F.col("pieces") > 1, F.expr("xxhash64(component) & 9223372036854775807")).otherwise(F.expr(f"-1 - pmod(xxhash64(component), {small})")).alias("block"),
             F.least("own", "other").alias("low"),
             F.greatest("own", "other").alias("high"),
             F.when(F.col("own") > F.col("other"), 1).otherwise(0).alias("side"),
