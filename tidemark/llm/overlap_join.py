@@ -36,7 +36,7 @@ from tidemark.llm.textbytes import U, mix, shares, shingle_sets
 from tidemark.plans.workspace import shared_root
 
 #: Shingles that one search holds at most per piece of a large group.
-PIECE_SHINGLES = 1_500_000
+PIECE_SHINGLES = 500_000
 
 #: Top bits of a fingerprint that hold its size class; there are fewer than 70 classes.
 CLASS_BITS = 7
@@ -198,11 +198,12 @@ class InvertedLists:
             low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
         return int(((low < ends) & (self.docs[np.minimum(low, len(self.docs) - 1)] == doc)).sum())
 
-    def search(self, shingles: np.ndarray, percent: int, wanted=lambda doc: True) -> Iterator[int]:
+    def search(self, shingles: np.ndarray, percent: int, wanted: np.ndarray | None = None) -> Iterator[int]:
         """Documents whose set has at least `percent` per cent of Jaccard similarity with `shingles`.
 
-        `wanted` is asked before a candidate is looked up in the long lists.
+        `wanted` marks the documents to look for, all by default; the caller may clear marks while it reads the results.
         """
+        wanted = np.ones(len(self.sizes), bool) if wanted is None else wanted
         size = len(shingles)
         least = -(-percent * size // 100)  # the overlap with any similar set
         starts, ends = self.lists_of(shingles)
@@ -210,34 +211,37 @@ class InvertedLists:
             return
         longest = int(ends[0] - starts[0])
         aside = min(least - 1, int(least / (MERGE_COST * np.log2(longest + 1) + 1)))
-        short = [self.docs[a:b].tolist() for a, b in zip(starts[aside:], ends[aside:], strict=True)]
+        short = [self.docs[a:b] for a, b in zip(starts[aside:], ends[aside:], strict=True)]
+        short = [docs[wanted[docs]].tolist() for docs in short]
         for doc, times in groupby(heapq.merge(*short)):
             seen = sum(1 for _ in times)
             both = size + int(self.sizes[doc])
             need = -(-percent * both // (100 + percent))
-            if seen + aside >= need and wanted(doc) and seen + self.probe(doc, starts[:aside], ends[:aside]) >= need:
+            if seen + aside >= need and wanted[doc] and seen + self.probe(doc, starts[:aside], ends[:aside]) >= need:
                 yield doc
 
 
 def _search(n: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
         """Links that connect the similar documents of a group, or of two pieces of a large one."""
-        ids, side = table["doc_id"].to_numpy(), table["side"].to_numpy()
+        table = table.sort_by("side")
+        ids, listed = table["doc_id"].to_numpy(), int((table["side"].to_numpy() == 0).sum())
+        if not listed:
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
         sets = list(shingle_sets(table["text"], n))
-        one, two = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-        lists = InvertedLists([sets[i] for i in one])
-        leader = np.arange(len(ids))
-
-        def lead(i: int) -> int:
-            while leader[i] != i:
-                leader[i] = i = leader[leader[i]]
-            return i
-
+        lists = InvertedLists(sets[:listed])
+        group = np.arange(len(ids))
         found: list[tuple[int, int]] = []
-        for i in two if len(two) else one:
-            for k in lists.search(sets[i], percent, lambda k, i=i: lead(one[k]) != lead(i)):
-                leader[lead(one[k])] = lead(i)
-                found.append((int(ids[i]), int(ids[one[k]])))
+        for i in range(listed if listed < len(ids) else 0, len(ids)):
+            # What is connected with a document already need not be found again.
+            wanted = group[:listed] != group[i]
+            if not wanted.any():
+                continue
+            for k in lists.search(sets[i], percent, wanted):
+                found.append((int(ids[i]), int(ids[k])))
+                joined = group == group[k]
+                group[joined] = group[i]
+                wanted[joined[:listed]] = False
         a, b = zip(*found, strict=True) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
