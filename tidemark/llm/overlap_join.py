@@ -41,6 +41,9 @@ PIECE_SHINGLES = 500_000
 #: Top bits of a fingerprint that hold its size class; there are fewer than 70 classes.
 CLASS_BITS = 7
 
+#: Binary searches made at once.
+PROBES = 1 << 16
+
 #: Weighs a binary search against a merge step when lists are divided; merging is by far the slower one here.
 MERGE_COST = 0.001
 
@@ -181,6 +184,8 @@ class InvertedLists:
         self.docs = docs[order]
         self.tokens, self.starts = np.unique(tokens[order], return_index=True)
         self.ends = np.append(self.starts[1:], len(order))
+        #: List and document in one ascending number, so one binary search finds a document in a given list.
+        self.places = np.repeat(np.arange(len(self.tokens)), self.ends - self.starts) * len(sets) + self.docs
 
     def lists_of(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of the lists of those shingles that have one, longest first."""
@@ -189,14 +194,11 @@ class InvertedLists:
         at = at[np.argsort(self.starts[at] - self.ends[at], kind="stable")]
         return self.starts[at], self.ends[at]
 
-    def probe(self, doc: int, starts: np.ndarray, ends: np.ndarray) -> int:
-        """In how many of the lists a document is, by a binary search in each."""
-        low, high = starts.copy(), ends.copy()
-        while (open_ := low < high).any():
-            middle = (low + high) // 2
-            less = open_ & (self.docs[np.minimum(middle, len(self.docs) - 1)] < doc)
-            low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
-        return int(((low < ends) & (self.docs[np.minimum(low, len(self.docs) - 1)] == doc)).sum())
+    def probe(self, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """In how many of the lists that begin at `starts` each document is, by a binary search in each."""
+        sought = (self.places[starts] - self.docs[starts]) + docs[:, None]
+        at = np.minimum(np.searchsorted(self.places, sought), len(self.places) - 1)
+        return (self.places[at] == sought).sum(axis=1)
 
     def search(self, shingles: np.ndarray, percent: int, wanted: np.ndarray | None = None) -> Iterator[int]:
         """Documents whose set has at least `percent` per cent of Jaccard similarity with `shingles`.
@@ -213,12 +215,16 @@ class InvertedLists:
         aside = min(least - 1, int(least / (MERGE_COST * np.log2(longest + 1) + 1)))
         short = [self.docs[a:b] for a, b in zip(starts[aside:], ends[aside:], strict=True)]
         short = [docs[wanted[docs]].tolist() for docs in short]
-        for doc, times in groupby(heapq.merge(*short)):
-            seen = sum(1 for _ in times)
-            both = size + int(self.sizes[doc])
-            need = -(-percent * both // (100 + percent))
-            if seen + aside >= need and wanted[doc] and seen + self.probe(doc, starts[:aside], ends[:aside]) >= need:
-                yield doc
+        merged = [(doc, sum(1 for _ in times)) for doc, times in groupby(heapq.merge(*short))]
+        docs, seen = np.array(merged, np.int64).reshape(-1, 2).T
+        need = -(-percent * (size + self.sizes[docs]) // (100 + percent))
+        near = seen + aside >= need
+        docs, seen, need = docs[near], seen[near], need[near]
+        while len(docs):
+            now = slice(0, 1 + PROBES // (aside + 1))
+            yield from (doc for doc in docs[now][seen[now] + self.probe(docs[now], starts[:aside]) >= need[now]].tolist() if wanted[doc])
+            left = now.stop + np.flatnonzero(wanted[docs[now.stop :]])
+            docs, seen, need = docs[left], seen[left], need[left]
 
 
 def _search(n: int, percent: int):
