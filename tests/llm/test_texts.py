@@ -115,6 +115,16 @@ def test_bpe_equals_the_library_and_decodes_to_the_text(docs, texts):
         assert r.block == "y"
 
 
+def test_bpe_equals_the_library_where_spaces_touch_other_white_space():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        bpe = byte_pairs.vocabulary(f.read())
+    library = tiktoken.Encoding("test", pat_str=byte_pairs.PATTERN, mergeable_ranks=bpe.ranks, special_tokens={})
+    rng = random.Random(9)
+    mixed = ["".join(rng.choice("  \u00a0\n\t\u3000ab1.") for _ in range(12)) for _ in range(2000)]  # made up for the test
+    for text in ["one \u00a0 \u00a0 two", *mixed]:
+        assert np.frombuffer(bpe.encode([text])[0], "<u4").tolist() == library.encode_ordinary(text)
+
+
 def test_language_model_counts_and_probabilities(docs, texts):
     training = F.expr("doc_id % 5 <> 0")
     tokens = {i: [*split_words(t), None] for i, t in texts.items()}

@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 #: How the byte-level vocabularies split a text into words.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: A space that may belong to longer white space: beside any other white space, or at the end.
+LONGER_SPACE = regex.compile(r" (?:(?=\s)|(?<=\s )|\Z)")
+
 #: Encoded parts of texts that a task remembers before it starts anew.
 REMEMBERED = 1_000_000
 
@@ -162,11 +165,11 @@ class ByteBpe:
     def parts(self, text: str) -> list[str]:
         """Strings that make up a text and that the pattern splits alike apart or together.
 
-        A single space always begins a word, so those are where a text can be
-        cut, which is faster than the pattern.  Runs of spaces and a space at
-        the end may belong to longer white space; such a text is split into its words.
+        A space between two characters that are no white space always begins a
+        word, so a text can be cut there, which is faster than the pattern.  A
+        text with any other space is split into its words.
         """
-        if "  " in text or text.endswith(" "):
+        if LONGER_SPACE.search(text):
             return self.words.findall(text)
         first, *others = text.split(" ")
         return [first, *[" " + part for part in others]]
