@@ -212,6 +212,18 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sum(len(p) == 1 for p in pairs) > 90
 
 
+def test_shards_hold_large_groups_and_full_tables_of_pairs(spark):
+    rows = [(i, "same" if i % 3 == 0 else f"pair {i // 6} {i % 3}") for i in range(6000)]  # no document is without a copy
+    placed = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), shards=20).collect()
+    slots, places = {}, {}
+    for r in placed:
+        slots.setdefault(r.shard, []).append(r.slot)
+        places.setdefault(rows[r.doc_id][1], set()).add(r.shard)
+    assert all(sorted(s) == list(range(300)) for s in slots.values()) and len(slots) == 20
+    assert len(places.pop("same")) == 7  # 2000 copies in shards of 300
+    assert sum(len(p) > 1 for p in places.values()) <= 40
+
+
 def test_classifier_tells_held_out_junk_from_prose(spark):
     rng = random.Random(8)
     words = ["the", "river", "slowly", "turns", "north", "and", "people", "walk", "along", "its", "banks"]
