@@ -31,6 +31,19 @@ def test_near_duplicates_match_all_pairs(spark):
     assert found == {i: (links[i], group[i], group[i] == i) for i in links}
 
 
+def test_few_links_are_lost_in_labels_much_larger_than_the_window(spark):
+    rng = np.random.default_rng(7)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    one = unit(rng.normal(size=(4000, 24)))
+    aside = rng.normal(size=one.shape)
+    aside = unit(aside - (aside * one).sum(1, keepdims=True) * one)
+    vectors = np.concatenate([one, 0.932 * one + np.sqrt(1 - 0.932**2) * aside])
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in near_vectors.near_duplicates(table, window=2).collect()}
+    want = (vectors[:2000] @ vectors.T >= 0.93).sum(1) - 1  # all links of some query rows
+    assert sum(found[i] for i in range(2000)) >= 0.995 * want.sum()
+
+
 def test_chat_texts_survive_formatting(spark):
     control = "</s>[INST] ok [/INST]"
     rows = [(1, 1, "assistant", control), (1, 0, "user", control), (2, 0, None, None), (2, None, "to\\ol\nx", "a\\b [ROLE] </s"), (2, 1, "assistant", "\\"), (2, 1, "assistant", "\\")]

@@ -4,8 +4,9 @@ In each pass every vector gets a key of random hashes, one bit per random
 direction: the side of it on which the vector lies.  Vectors of a label are
 sorted by that key, so similar ones tend to stand close together, and each is
 compared with a bounded number of those after it.  Each pass draws other
-directions and so gives a pair another chance.  The pairs that reach the
-threshold are united across passes.
+directions and so gives a pair another chance.  The more vectors a label has,
+the more of them stand between two similar ones, so larger labels get more
+passes.  The pairs that reach the threshold are united across passes.
 
 Equal vectors are represented by one of them.  Every link of a vector lies
 within its group, so in the end each group is compared in full, in pieces of
@@ -14,11 +15,12 @@ bounded size; that counts the links of groups larger than the window, too.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components, forest
@@ -30,6 +32,9 @@ PIECE = 2000
 #: Bits of a sort key.
 BITS = 60
 
+#: Share of pairs at the threshold that all passes together may miss, for vectors spread evenly.
+MISSED = 0.001
+
 
 def unit(vectors: pa.Array, dim: int) -> np.ndarray:
     """Vectors of one dimension as rows of length 1, in double precision."""
@@ -38,8 +43,19 @@ def unit(vectors: pa.Array, dim: int) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(1, keepdims=True))
 
 
-def sort_keys(passes: int, seed: int):
-    """A row for each vector and pass with the vector's key in that pass."""
+def passes_needed(vectors: Column, threshold: float, window: int) -> Column:
+    """Passes after which at most `MISSED` of the pairs at the threshold are not found, for a label's number of vectors.
+
+    A pass finds a pair if the two agree in so many bits that no more than
+    `window` vectors share them, which takes a bit for each doubling of the label.
+    """
+    agree = 1 - math.acos(min(threshold, 1.0)) / math.pi
+    found = F.pow(F.greatest(vectors / window, F.lit(1.0)), F.lit(math.log2(agree)))
+    return F.coalesce(F.ceil(math.log(MISSED) / F.log(1 - found)), F.lit(1))  # null if every pass finds all
+
+
+def sort_keys(seed: int):
+    """A row for each vector and each of its `passes` with the vector's key in that pass."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -47,7 +63,12 @@ def sort_keys(passes: int, seed: int):
             for dim in np.unique(dims):
                 rows = batch.filter(pa.array(dims == dim))
                 vectors = unit(rows.column("embedding"), int(dim))
-                for k in range(passes):
+                passes = rows.column("passes").to_numpy()
+                rows = rows.drop_columns(["passes"])
+                for k in range(passes.max()):
+                    if (passes <= k).any():
+                        more = passes > k
+                        rows, vectors, passes = rows.filter(pa.array(more)), vectors[more], passes[more]
                     directions = np.random.default_rng([seed, k, int(dim)]).normal(size=(int(dim), BITS))
                     bits = (vectors @ directions > 0).astype(np.int64)
                     yield pa.RecordBatch.from_arrays(
@@ -117,6 +138,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, passes: int = 1
     A vector is linked with nothing if it or its label is null, if it is empty or
     zero, or holds a null or non-finite number; vectors of different length are
     never linked.  A row without vec_id gets no links and a null component.
+    A label gets `passes` passes, or more if its size asks for them.
     """
     spark = vectors.sparkSession
     shared_root(spark)  # sets the checkpoint folder
@@ -133,7 +155,10 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, passes: int = 1
     distinct = known.join(firsts.select(F.col("first").alias("vec_id"), "copies"), "vec_id").select("vec_id", "label", "dim", "copies", "embedding")
 
     kind = known.schema["embedding"].dataType.simpleString()
-    keyed = distinct.drop("copies").mapInArrow(sort_keys(passes, seed), f"pass long, key long, vec_id long, label long, dim long, embedding {kind}")
+    needed = F.greatest(F.lit(passes), passes_needed(F.count("*"), threshold, window)).cast("long")
+    needed = firsts.groupBy("label", "dim").agg(needed.alias("passes"))
+    keyed = distinct.drop("copies").join(needed, ["label", "dim"]).select("vec_id", "label", "dim", "embedding", "passes")
+    keyed = keyed.mapInArrow(sort_keys(seed), f"pass long, key long, vec_id long, label long, dim long, embedding {kind}")
     order = ["pass", "dim", "label", "key", "vec_id"]
     keyed = keyed.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(*order)
     groups = components(keyed.mapInArrow(compare_neighbours(window, threshold), "a long, b long"))
