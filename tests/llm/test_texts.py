@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -165,6 +166,18 @@ def test_training_raises_the_likelihood():
     assert scores[-1] > scores[0] + 100
 
 
+def test_every_training_round_reads_all_texts_in_full(spark):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choice(["ab", "cd", "ef"] if k < 900 else ["gh", "ij"]) for k in range(1800)) for _ in range(30)]
+    model = hidden_markov.train(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"), states=2, classes=64, rounds=5)
+    rng = np.random.default_rng(7)
+    want = hidden_markov.Model.from_counts(np.ones(2), np.ones((2, 2)) + np.eye(2) * 20, rng.random((65, 2)) + 0.1)
+    (*_, kinds, rows), = hidden_markov.tokens(pa.array(texts), 64)
+    for _ in range(5):
+        want = hidden_markov.Model.from_counts(*hidden_markov.expected_counts(want, kinds, rows))
+    assert np.allclose(model.moves, want.moves) and np.allclose(model.emits, want.emits)
+
+
 def test_token_files_round_trip(spark, docs, texts, tmp_path):
     name = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(name)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import blocks
 from tidemark.llm.textbytes import FOLD, U, flat, mix, pieces, shares, words
+from tidemark.plans.workspace import new_workspace
 
 END = mix(np.array([0x656E64], U))[0]
 
@@ -116,14 +117,27 @@ def log_likelihood(model: Model, kinds: np.ndarray, rows: np.ndarray) -> np.ndar
     return out
 
 
+def _classes(classes: int):
+    """Token classes of texts, packed, with the index of each text's first token."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, _, kinds, rows in tokens(batch.column("text"), classes):
+                packed = kinds.astype(np.min_scalar_type(classes)).tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array([packed], pa.binary()), pa.array([rows.astype(np.int64).tobytes()], pa.binary())], ["kinds", "rows"])
+
+    return run
+
+
 def _counts(model: Model):
     """Expected counts of a partition's texts as rows of a table's number, row, column and value."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = [np.zeros((1, len(model.first))), np.zeros_like(model.moves), np.zeros_like(model.emits)]
         for batch in batches:
-            for _, _, _, kinds, rows in tokens(batch.column("text"), len(model.emits) - 1):
-                for whole, part in zip(total, expected_counts(model, kinds, rows), strict=True):
+            for packed, rows in zip(batch.column("kinds"), batch.column("rows"), strict=True):
+                kinds = np.frombuffer(packed.as_py(), np.min_scalar_type(len(model.emits) - 1)).astype(np.int64)
+                for whole, part in zip(total, expected_counts(model, kinds, np.frombuffer(rows.as_py(), np.int64)), strict=True):
                     whole += part
         for k, table in enumerate(total):
             i, j = np.nonzero(table)
@@ -132,23 +146,20 @@ def _counts(model: Model):
     return run
 
 
-def train(texts: DataFrame, states: int = 6, classes: int = 2048, rounds: int = 3, opening: int = 300, seed: int = 7) -> Model:
-    """Fit the states and classes on a table of texts (`doc_id`, `text`).
+def train(texts: DataFrame, states: int = 6, classes: int = 2048, rounds: int = 12, seed: int = 7) -> Model:
+    """Fit the states and classes on a table of texts (`text`).
 
-    The first guess comes from `opening` texts, picked by a hash of doc_id.
-    Then each round runs Baum-Welch over another part of all texts; the
-    expected counts of all parts add up, so the result rests on every text.
+    Starts from random emissions.  Each round runs Baum-Welch over all texts
+    under the model of the round before; their classes are stored once for that.
     """
     rng = np.random.default_rng(seed)
     model = Model.from_counts(np.ones(states), np.ones((states, states)) + np.eye(states) * 20, rng.random((classes + 1, states)) + 0.1)
-    some = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(opening).select(F.expr("left(text, 4000)").alias("text"))
-    few = list(tokens(pa.array([r.text for r in some.collect()], pa.string()), classes))
-    for _ in range(12 if few else 0):
-        model = Model.from_counts(*map(sum, zip(*(expected_counts(model, k, r) for *_, k, r in few), strict=True)))
-    total = [np.zeros(states), np.zeros((states, states)), np.zeros((classes + 1, states))]
-    for part in range(rounds):
-        mine = texts.where(F.expr(f"pmod(xxhash64(doc_id, 1), {rounds}) = {part}")).select("text")
-        sums = mine.mapInArrow(_counts(model), "k long, i long, j long, value double").groupBy("k", "i", "j").agg(F.sum("value"))
+    path = new_workspace(texts.sparkSession, "classes")
+    texts.select("text").mapInArrow(_classes(classes), "kinds binary, rows binary").write.parquet(path)
+    stored = texts.sparkSession.read.parquet(path)
+    for _ in range(rounds):
+        total = [np.zeros(states), np.zeros((states, states)), np.zeros((classes + 1, states))]
+        sums = stored.mapInArrow(_counts(model), "k long, i long, j long, value double").groupBy("k", "i", "j").agg(F.sum("value"))
         for k, i, j, value in sums.collect():  # as many rows as the model has numbers
             (total[0] if k == 0 else total[k][i])[j] += value
         model = Model.from_counts(*total)
@@ -184,7 +195,7 @@ def score_texts(docs: DataFrame, training: Column, model: Model | None = None) -
     """
     training = F.coalesce(training, F.lit(False))
     if model is None:
-        model = train(docs.where(training).select("doc_id", F.col("text").cast("string").alias("text")))
+        model = train(docs.where(training).select(F.col("text").cast("string").alias("text")))
     classes = len(model.emits) - 1
     count = shares(docs.sparkSession, docs)
     texts = blocks.in_blocks(docs, count, training.alias("training"))
