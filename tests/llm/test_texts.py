@@ -168,7 +168,7 @@ def test_training_raises_the_likelihood():
 
 def test_every_training_round_reads_all_texts_in_full(spark):
     rng = random.Random(3)
-    texts = [" ".join(rng.choice(["ab", "cd", "ef"] if k < 900 else ["gh", "ij"]) for k in range(1800)) for _ in range(30)]
+    texts = [" ".join(rng.choice(["ab", "cd", "ef"] if k < 1400 else ["ef", "gh", "ij"]) for k in range(1800)) for _ in range(30)]
     model = hidden_markov.train(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"), states=2, classes=64, rounds=5)
     rng = np.random.default_rng(7)
     want = hidden_markov.Model.from_counts(np.ones(2), np.ones((2, 2)) + np.eye(2) * 20, rng.random((65, 2)) + 0.1)
@@ -178,6 +178,16 @@ def test_every_training_round_reads_all_texts_in_full(spark):
     assert np.allclose(model.moves, want.moves) and np.allclose(model.emits, want.emits)
 
 
+def test_random_strings_score_below_prose(spark):
+    rng = random.Random(6)
+    letters = lambda kinds: "".join(map(rng.choice, kinds)) + "ing"
+    few, any_ = "bdklmprst", "bcdfghjkqvxz"
+    prose = [(i, " ".join(letters([few, "aeiou", few, "aeiou"]) for _ in range(40))) for i in range(60)]
+    noise = [(100 + i, " ".join(letters([any_] * 6) for _ in range(40))) for i in range(20)]  # made up for the test
+    rows = hidden_markov.score_texts(spark.createDataFrame(prose + noise, "doc_id long, text string"), F.expr("doc_id < 40")).collect()
+    assert max(r.score for r in rows if r.doc_id >= 100) < min(r.score for r in rows if r.doc_id < 100) - 100
+
+
 def test_token_files_round_trip(spark, docs, texts, tmp_path):
     name = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(name)

@@ -13,13 +13,14 @@ and are never held in one place: each block of texts asks for the counts of its
 own words.  Within a class a word known from training has the probability
 c / (N + N*r), with its count c, the class's tokens N and the rate of new words
 r = distinct words / tokens over all training texts; an unknown word has
-r / (1 + r).
+r / (1 + r), times the probability of its spelling: each byte given the one
+before, counted over the words of training.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +28,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import blocks
-from tidemark.llm.textbytes import FOLD, U, flat, mix, pieces, shares, words
+from tidemark.llm.textbytes import FOLD, IS_SPACE, U, flat, mix, pieces, shares, words
 from tidemark.plans.workspace import new_workspace
 
 END = mix(np.array([0x656E64], U))[0]
 
+#: Stands for a word's edge among the bytes of its spelling.
+EDGE = 256
+
 #: Tokens after which training starts a new stretch of a long text.
 STRETCH = 128
 
 
+def letter_model(counts: np.ndarray) -> np.ndarray:
+    """Log10 probability of each byte or edge (column) after each byte or edge (row)."""
+    counts = counts + 0.01
+    return np.log10(counts / counts.sum(1, keepdims=True))
+
+
+def letter_pairs(part: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte with the one before it in its word, and each word's last byte with the edge, as places in the flat letter table."""
+    letters = np.where(IS_SPACE[part], EDGE, FOLD[part]).astype(np.int64)
+    before = np.roll(letters, 1)
+    before[starts] = EDGE
+    return before * (EDGE + 1) + letters, letters[ends - 1] * (EDGE + 1) + EDGE
+
+
+def spellings(column: pa.Array, letters: np.ndarray) -> np.ndarray:
+    """Log10 probability of each token's spelling, in the order of `tokens`; 0 for end tokens."""
+    data, offsets = flat(column)
+    table, out = letters.ravel(), [np.zeros(0)]
+    for a, b in pieces(offsets):
+        at = offsets[a : b + 1]
+        part = data[at[0] : at[-1]]
+        starts, ends, _, rows = words(part, at - at[0])
+        inner, last = letter_pairs(part, starts, ends)
+        total = np.concatenate([[0.0], np.cumsum(table[inner])])
+        out.append(np.insert(total[ends] - total[starts] + table[last], rows[1:], 0.0))
+    return np.concatenate(out)
+
+
 @dataclass
 class Model:
     """First state, moves between states, share of time in each state, and classes by state, all as probabilities."""
@@ -45,6 +77,7 @@ class Model:
     usual: np.ndarray
     emits: np.ndarray  # class, state; the last class is the end token's
     sizes: np.ndarray  # training tokens of each class
+    letters: np.ndarray = field(default_factory=lambda: letter_model(np.zeros((EDGE + 1, EDGE + 1))))
 
     @classmethod
     def from_counts(cls, first: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> Model:
@@ -129,6 +162,21 @@ def _classes(classes: int):
     return run
 
 
+def _letter_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each byte or edge follows another in a partition's words."""
+    total = np.zeros((EDGE + 1) ** 2, np.int64)
+    for batch in batches:
+        data, offsets = flat(batch.column("text"))
+        for a, b in pieces(offsets):
+            at = offsets[a : b + 1]
+            part = data[at[0] : at[-1]]
+            starts, ends, _, _ = words(part, at - at[0])
+            inner, last = letter_pairs(part, starts, ends)
+            total += np.bincount(np.concatenate([inner[~IS_SPACE[part]], last]), minlength=len(total))
+    at = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["pair", "n"])
+
+
 def _counts(model: Model):
     """Expected counts of a partition's texts as rows of a table's number, row, column and value."""
 
@@ -163,6 +211,10 @@ def train(texts: DataFrame, states: int = 6, classes: int = 2048, rounds: int =
         for k, i, j, value in sums.collect():  # as many rows as the model has numbers
             (total[0] if k == 0 else total[k][i])[j] += value
         model = Model.from_counts(*total)
+    pairs = np.zeros((EDGE + 1) ** 2)
+    for pair, n in texts.select("text").mapInArrow(_letter_counts, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
+        pairs[pair] = n
+    model.letters = letter_model(pairs.reshape(EDGE + 1, EDGE + 1))
     return model
 
 
@@ -220,6 +272,7 @@ def score_texts(docs: DataFrame, training: Column, model: Model | None = None) -
         rows = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[4]) for p in parts]))])
         add = lambda values: np.add.reduceat(values, rows[:-1])
         inner = (seen > 0) & (kinds < classes)
+        spelled = np.where(seen > 0, 0.0, spellings(block["text"], model.letters))
         return pa.table(
             {
                 "doc_id": block["doc_id"],
@@ -227,7 +280,7 @@ def score_texts(docs: DataFrame, training: Column, model: Model | None = None) -
                 "n_known": add((seen > 0).astype(np.int64)),
                 "known_words": add(inner.astype(np.int64)),
                 "plus_one": add(np.log10(seen + 1.0)),
-                "in_class": add(np.where(inner, np.log10(np.maximum(seen, 1) / model.sizes[kinds]), 0.0)),
+                "within": add(np.where(inner, np.log10(np.maximum(seen, 1) / model.sizes[kinds]), spelled)),
                 "classes": log_likelihood(model, kinds, rows),
             }
         )
@@ -236,7 +289,7 @@ def score_texts(docs: DataFrame, training: Column, model: Model | None = None) -
     asked = by_block.applyInArrow(ask, blocks.QUESTIONS).groupBy("share")
     sums = asked.applyInArrow(_vocabulary, "n long, v long").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("v"), F.lit(0)).alias("v"))
     scored = by_block.cogroup(asked.applyInArrow(_answer_counts, blocks.ANSWERS).groupBy("block")).applyInArrow(
-        score, "doc_id long, n_tokens long, n_known long, known_words long, plus_one double, in_class double, classes double"
+        score, "doc_id long, n_tokens long, n_known long, known_words long, plus_one double, within double, classes double"
     )
     scored = scored.withColumn("train_tokens", sums.select("n").scalar()).withColumn("train_words", sums.select("v").scalar())
     rate = F.greatest("train_words", F.lit(1)) / F.greatest("train_tokens", F.lit(1))
@@ -248,5 +301,5 @@ def score_texts(docs: DataFrame, training: Column, model: Model | None = None) -
         "train_tokens",
         "train_words",
         (F.col("plus_one") - F.col("n_tokens") * F.log10(F.col("train_tokens") + F.col("train_words") + 1.0)).alias("base_score"),
-        (F.col("classes") + F.col("in_class") + unknown * F.log10(rate) - (F.col("n_tokens") - 1) * F.log10(1 + rate)).alias("score"),
+        (F.col("classes") + F.col("within") + unknown * F.log10(rate) - (F.col("n_tokens") - 1) * F.log10(1 + rate)).alias("score"),
     )
