@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_pairs, decontaminate, hidden_markov, near_vectors, overlap_join, quality, repeats, sharding, token_files
+from tidemark.llm import byte_pairs, decontaminate, hidden_markov, line_repeats, near_vectors, overlap_join, quality, ranked_search, repeats, sharding, token_files, whitening
 from tidemark.plans.workspace import new_workspace
 
 #: Score from which a document counts as good.
@@ -91,3 +91,19 @@ def pack_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Link embeddings of the same label with a cosine of at least 0.93."""
     return near_vectors.near_duplicates(table(spark, folder, "embeddings"), threshold=0.93)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Project every embedding on the 32 strongest principal components, scaled to unit variance."""
+    return whitening.whiten(table(spark, folder, "embeddings"), components=32)
+
+
+def drop_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop every line that an earlier document holds too, and digest what remains."""
+    kept = line_repeats.drop_repeated_lines(table(spark, folder, "documents"), min_chars=10)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def closest_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank all documents for each benchmark item and return its 50 best."""
+    return ranked_search.ranked_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=50)
