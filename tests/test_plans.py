@@ -37,7 +37,7 @@ def test_history_from_stored_log_shuffles_once(spark):
 def test_split_history_reads_rows_once(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="plan-"))
     staged = refresh.write_staged(store, staging.stage_events(raw_log(spark, data_dir("sf0.001"))))
-    hist = scd.history(staged, policy=SkewPolicy(rows_per_segment=100, fanout=8))
+    hist = scd.history(staged, policy=SkewPolicy(rows_per_segment=100))
     plan = _plan(hist)
     # One shuffle of the rows for the windows; the other exchanges move small summaries.
     assert "BroadcastHashJoin" in plan

@@ -12,7 +12,7 @@ from tidemark.operators import quality, scd, staging, temporal
 from tidemark.operators.timeline import SkewPolicy, hot_keys
 from tidemark.sources.tables import read_table
 
-SPLIT = SkewPolicy(rows_per_segment=40, fanout=8, max_hot_keys=4, accuracy=1000)
+SPLIT = SkewPolicy(rows_per_segment=40)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -22,7 +22,7 @@ def base(request):
 
 def test_test_account_is_split(spark, base):
     staged = staging.stage_events(raw_log(spark, base))
-    hot = hot_keys(staged, ["employee_id"], SPLIT)
+    hot = hot_keys(staged, ["employee_id"], "event_ts", SPLIT)
     assert hot is not None and 1000 in [r.employee_id for r in hot.collect()]
 
 

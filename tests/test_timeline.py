@@ -9,10 +9,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
-from tidemark.operators.timeline import SkewPolicy, scan_timeline
+from tidemark.operators.timeline import SkewPolicy, assign_segments, scan_timeline
 
-TINY = SkewPolicy(rows_per_segment=5, fanout=4, max_hot_keys=3, accuracy=1000)
-ADAPTIVE = SkewPolicy(rows_per_segment=10, fanout=16, max_hot_keys=2, accuracy=1000)
+TINY = SkewPolicy(rows_per_segment=5)
+ADAPTIVE = SkewPolicy(rows_per_segment=10)
 
 
 def _timeline(spark, seed=7):
@@ -25,7 +25,8 @@ def _timeline(spark, seed=7):
             v = None if key == 5 or rnd.random() < 0.4 else rnd.randint(0, 9)
             s = None if key == 5 or rnd.random() < 0.5 else rnd.choice("abc")
             rows.append((key, t0 + dt.timedelta(hours=i * 7 + rnd.randint(0, 3)), v, s, rnd.randint(0, 100)))
-    return spark.createDataFrame(rows, "k long, t timestamp_ntz, v int, s string, m int")
+    df = spark.createDataFrame(rows, "k long, t timestamp_ntz, v int, s string, m int")
+    return df.withColumn("n", F.when(F.col("m") % 3 > 0, F.col("m")))
 
 
 def _brute(df):
@@ -36,6 +37,8 @@ def _brute(df):
         .withColumn("s", F.last("s", True).over(run))
         .withColumn("previous_v", F.lag("v").over(w))
         .withColumn("previous_m", F.lag("m").over(w))
+        .withColumn("following_n", F.lead("n").over(w))
+        .withColumn("total", F.sum("m").over(run))
         .withColumn("nxt", F.lead("t").over(w))
         .withColumn("mx", F.max("m").over(Window.partitionBy("k")))
     )
@@ -43,19 +46,27 @@ def _brute(df):
 
 def test_split_scan_equals_plain_window(spark):
     df = _timeline(spark)
-    kwargs = dict(fill=["v", "s"], previous=["v", "m"], next_order="nxt", key_max=[("m", "mx")])
-    cols = ["k", "t", "v", "s", "m", "previous_v", "previous_m", "nxt", "mx"]
+    kwargs = dict(fill=["v", "s"], previous=["v", "m"], following=["n"], next_order="nxt", running=[("m", "total")], key_max=[("m", "mx")])
+    cols = ["k", "t", "v", "s", "m", "previous_v", "previous_m", "following_n", "nxt", "total", "mx"]
     want = rows_of(_brute(df).select(*cols).collect())
-    for policy in (TINY, ADAPTIVE, None, SkewPolicy(rows_per_segment=1, fanout=64, max_hot_keys=10)):
+    for policy in (TINY, ADAPTIVE, None, SkewPolicy(rows_per_segment=1), SkewPolicy(rows_per_segment=2, broadcast_keys=5)):
         got = scan_timeline(df, ["k"], "t", policy=policy, **kwargs).select(*cols)
         assert rows_of(got.collect()) == want
 
 
 def test_hot_keys_are_split(spark):
-    from tidemark.operators.timeline import assign_segments
-
     seg, split = assign_segments(_timeline(spark), ["k"], "t", TINY)
     assert split
     per_key = {r["k"]: r["n"] for r in seg.groupBy("k").agg(F.countDistinct("_seg").alias("n")).collect()}
     assert per_key[1] > 1  # the hot key spans several segments
     assert per_key[4] == 1
+
+
+def test_every_hot_key_is_split(spark):
+    """Thousands of keys over the threshold, one of them with all its rows within a day."""
+    many = spark.range(3000 * 12).selectExpr("id % 3000 AS k", "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(id div 3000 * IF(id % 3000 = 7, 0, 30), id div 3000) AS t", "id AS v")
+    seg, _ = assign_segments(many, ["k"], "t", SkewPolicy(rows_per_segment=3))
+    per_key = seg.groupBy("k").agg(F.countDistinct("_seg").alias("n"), F.min("_hot").alias("hot"))
+    assert per_key.where("hot AND n > 1").count() == 3000
+    scanned = scan_timeline(many, ["k"], "t", running=[("v", "total")], policy=SkewPolicy(rows_per_segment=3))
+    assert scanned.groupBy("k").agg(F.max("total").alias("total")).where("total = 12 * k + 3000 * 66").count() == 3000

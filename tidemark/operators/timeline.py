@@ -7,18 +7,16 @@ window partition in one task, so an entity holding a large share of all rows
 
 This module runs those scans as a *segmented scan*:
 
-1. Row counts per key (a map-side-combined aggregate) find the hot keys:
-   those above ``rows_per_segment`` rows, at most ``max_hot_keys`` of them
-   (the largest), so the list -- collected, then broadcast -- has a proven
-   size bound.  With no hot key the scan is a plain window.
-2. For each hot key, approximate quantiles of the order column cut its
-   timeline into contiguous segments of about ``rows_per_segment`` rows (at
-   most ``fanout``).  Every other key is a single segment 0.
-3. The windows run over ``partitionBy(key, segment)``; a hot key is now spread
-   over up to ``fanout`` tasks.
-4. A summary of each hot segment (last value, first time, maximum) is
-   aggregated -- at most ``max_hot_keys * fanout`` rows -- scanned per key, and
-   broadcast back to carry values across segment boundaries.
+1. Row counts per key (a map-side-combined aggregate) tell whether any key has
+   more rows than one task should sort.  If none has, the scan is a plain window.
+2. Every such key, however many there are, gets a slice width from its row
+   counts per day: as many days as fit a segment, or a fraction of a day where
+   one day alone is too large.  The slice an event falls in is its segment.
+3. The windows run over ``partitionBy(key, segment)``, so a hot key is spread
+   over as many tasks as it has segments.
+4. A summary of each hot segment (last value, first time, maximum) is scanned
+   per key and joined back on (key, segment) to carry values across segment
+   borders.  The windowed rows already lie in that partitioning.
 
 For ordinary keys this is exactly one shuffle and one sort, as a plain
 window would be.  Passing ``policy=None`` skips the split entirely.
@@ -29,82 +27,83 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidemark.functions.columns import epoch_ntz
+from tidemark.plans.workspace import new_workspace
 
 SEG = "_seg"
 HOT = "_hot"
+WIDTH = "_width"
+
+DAY = 86_400_000_000  # microseconds
 
 
 @dataclass(frozen=True)
 class SkewPolicy:
-    """When and how finely to split an entity's timeline across tasks."""
+    """When an entity's timeline is split across tasks."""
 
-    # A key with more rows than this is split ...
+    # A key with more rows than this is split into segments of about as many rows.
     rows_per_segment: int = 1_000_000
-    # ... into ceil(rows / rows_per_segment) segments, at most this many.
-    fanout: int = 256
-    # At most this many keys (the largest) are split: the split table holds at
-    # most max_hot_keys * fanout points.  Any other key has fewer rows than the
-    # smallest split key, so a single task handles it.
-    max_hot_keys: int = 1_000
-    # Relative rank accuracy of the approximate quantiles is 1 / accuracy.
-    accuracy: int = 100_000
+    # Segments grow with the table, so that at most this many keys can exceed one:
+    # the table of keys to split, which is broadcast, has this many rows at most.
+    broadcast_keys: int = 1_000_000
 
 
 DEFAULT_POLICY = SkewPolicy()
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], policy: SkewPolicy) -> DataFrame | None:
-    """The keys to split with their segment counts (``_parts``), or None when no key is hot.
+def _ticks(df: DataFrame, order: str) -> Column:
+    """The order column as a whole number; microseconds for times."""
+    kind = df.schema[order].dataType
+    if isinstance(kind, T.TimestampNTZType):
+        return F.timestamp_diff("MICROSECOND", epoch_ntz(), F.col(order))
+    if isinstance(kind, T.TimestampType):
+        return F.unix_micros(F.col(order))
+    return F.col(order).cast("long")
+
 
-    One aggregate job counts rows per key (combined map-side) and returns at
-    most ``max_hot_keys`` keys -- the largest above ``rows_per_segment`` -- to
-    the driver, so the list has a proven bound however large the data.
+def hot_keys(df: DataFrame, keys: Sequence[str], order: str, policy: SkewPolicy) -> DataFrame | None:
+    """The keys to split with the width of their slices (``_width``), or None when no key is hot.
+
+    Only two numbers reach the driver: the row count and the largest key's share
+    of it.  Keys with a NULL part are never split.
     """
     keys = list(keys)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    parts = F.least(F.lit(policy.fanout), F.ceil(F.col("_n") / F.lit(policy.rows_per_segment)))
-    top = (
-        counts.where(F.col("_n") > F.lit(policy.rows_per_segment))
-        .orderBy(F.desc("_n"), *keys)
-        .limit(policy.max_hot_keys)
-        .select(*keys, parts.cast("int").alias("_parts"))
-    )
-    rows = top.collect()
-    if not rows:
+    counts = df.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    rows, largest = counts.agg(F.sum("_n"), F.max("_n")).first()
+    segment = max(policy.rows_per_segment, (rows or 0) // policy.broadcast_keys)
+    if (largest or 0) <= segment:
         return None
-    return df.sparkSession.createDataFrame(rows, top.schema)
+    hot = F.broadcast(counts.where(F.col("_n") > segment).select(*keys))
+    per_day = df.join(hot, keys, "left_semi").groupBy(*keys, F.floor(_ticks(df, order) / DAY).alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    busiest = F.max("_n")
+    width = F.when(busiest > segment, F.floor(F.lit(DAY) / F.ceil(busiest / segment))).otherwise(F.floor(F.lit(segment) / busiest) * DAY)
+    path = new_workspace(df.sparkSession, "segments")
+    table = per_day.groupBy(*keys).agg(width.cast("long").alias(WIDTH))
+    table.write.parquet(path)
+    return df.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def assign_segments(
     df: DataFrame, keys: Sequence[str], order: str, policy: SkewPolicy | None = DEFAULT_POLICY
 ) -> tuple[DataFrame, bool]:
-    """Add ``_seg`` (segment number within the key) and ``_hot`` (key was split).
+    """Add ``_seg`` (segment number within the key, ascending in time) and ``_hot`` (key was split).
 
     Returns the frame and whether any key was split.
     """
     keys = list(keys)
-    hot = hot_keys(df, keys, policy) if policy is not None else None
+    hot = hot_keys(df, keys, order, policy) if policy is not None else None
     if hot is None:
-        return df.withColumn(SEG, F.lit(0)).withColumn(HOT, F.lit(False)), False
-    # Quantiles on one fine grid of ``fanout`` parts; a key needing fewer parts
-    # merges neighbouring fine parts, so its segments stay contiguous.
-    fractions = [i / policy.fanout for i in range(1, policy.fanout)]
-    splits = (
-        df.join(F.broadcast(hot.select(*keys)), keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.percentile_approx(order, fractions, policy.accuracy).alias("_splits"))
-        .join(hot, keys, "inner")
-    )
-    o = F.col(order)
-    fine = F.size(F.filter(F.col("_splits"), lambda s: s <= o))
-    segment = (fine * F.col("_parts") / F.lit(policy.fanout)).cast("int")
+        return df.withColumn(SEG, F.lit(0).cast("long")).withColumn(HOT, F.lit(False)), False
+    segment = F.floor(_ticks(df, order) / F.col(WIDTH)).cast("long")
     seg = (
-        df.join(F.broadcast(splits), keys, "left")
-        .withColumn(HOT, F.col("_splits").isNotNull())
+        df.join(F.broadcast(hot), keys, "left")
+        .withColumn(HOT, F.col(WIDTH).isNotNull())
         .withColumn(SEG, F.when(F.col(HOT), segment).otherwise(F.lit(0)))
-        .drop("_splits", "_parts")
+        .drop(WIDTH)
     )
     return seg, True
 
@@ -116,7 +115,9 @@ def scan_timeline(
     *,
     fill: Sequence[str] = (),
     previous: Sequence[str] = (),
+    following: Sequence[str] = (),
     next_order: str | None = None,
+    running: Sequence[tuple[str, str]] = (),
     key_max: Sequence[tuple[str, str]] = (),
     policy: SkewPolicy | None = DEFAULT_POLICY,
 ) -> DataFrame:
@@ -126,7 +127,11 @@ def scan_timeline(
       the row (leading NULLs stay NULL).
     - ``previous``: adds ``previous_<c>``, the value of ``c`` on the preceding
       row (after filling, if ``c`` is also filled); NULL on the first row.
+    - ``following``: adds ``following_<c>``, the value of ``c`` on the next row as
+      it is in ``df``; NULL on the last row.
     - ``next_order``: adds this column holding the next row's order value.
+    - ``running``: pairs ``(column, alias)``; adds the sum of a whole-number
+      column over the key's rows up to and including this one.
     - ``key_max``: pairs ``(column, alias)``; adds the maximum of the column
       over the whole key on every row.
     """
@@ -134,71 +139,60 @@ def scan_timeline(
     seg, split = assign_segments(df, keys, order, policy)
     part = [*keys, SEG]
     w = Window.partitionBy(*part).orderBy(order)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*part)
 
     out = seg
+    for c in following:
+        out = out.withColumn(f"following_{c}", F.lead(c).over(w))
     for c in fill:
-        out = out.withColumn(c, F.last(c, ignorenulls=True).over(running))
-    first_in_seg = F.lag(F.col(order)).over(w).isNull()
+        out = out.withColumn(c, F.last(c, ignorenulls=True).over(upto))
     for c in previous:
-        out = out.withColumn(f"_prev_{c}", F.when(first_in_seg, F.lit(None)).otherwise(F.lag(c).over(w)))
-        out = out.withColumn(f"_first_{c}", first_in_seg)
+        out = out.withColumn(f"previous_{c}", F.lag(c).over(w))
     if next_order:
         out = out.withColumn(next_order, F.lead(order).over(w))
+    for c, alias in running:
+        out = out.withColumn(alias, F.sum(c).over(upto))
     for c, alias in key_max:
         out = out.withColumn(alias, F.max(c).over(whole))
-
     if not split:
-        for c in previous:
-            out = out.withColumnRenamed(f"_prev_{c}", f"previous_{c}").drop(f"_first_{c}")
         return out.drop(SEG, HOT)
-
-    # Per-segment summaries of hot keys only: bounded by max_hot_keys * fanout
-    # rows.  They are aggregated from the segmented rows before the windows, so
-    # the windowed rows are consumed once and never recomputed.
-    carried = list(dict.fromkeys([*fill, *previous]))
-    aggs = []
-    for c in carried:
-        if c in fill:
-            last = F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order)))
-        else:
-            last = F.max_by(F.struct(F.col(c).alias("v")), F.col(order))["v"]
-        aggs.append(last.alias(f"_last_{c}"))
-    aggs.append(F.min(order).alias("_seg_first"))
-    aggs += [F.max(c).alias(f"_segmax_{alias}") for c, alias in key_max]
+    out = out.withColumn("_begins", F.lag(order).over(w).isNull()).withColumn("_ends", F.lead(order).over(w).isNull())
+
+    # One row per segment of a hot key, aggregated from the rows before the windows.
+    # Values that may be NULL are kept in structs, so that they still count as values.
+    aggs = [F.min(order).alias("_first_order")]
+    aggs += [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_last_{c}") for c in fill]
+    aggs += [F.max_by(F.struct(c), F.col(order))[c].alias(f"_last_{c}") for c in previous if c not in fill]
+    aggs += [F.min_by(F.struct(c), F.col(order))[c].alias(f"_first_{c}") for c in following]
+    aggs += [F.sum(c).alias(f"_sum_{alias}") for c, alias in running]
+    aggs += [F.max(c).alias(f"_max_{alias}") for c, alias in key_max]
     summary = seg.where(F.col(HOT)).groupBy(*part).agg(*aggs)
     sw = Window.partitionBy(*keys).orderBy(SEG)
     before = sw.rowsBetween(Window.unboundedPreceding, -1)
-    carry_cols = [*part]
-    for c in carried:
-        if c in fill:
-            # Last non-NULL value over all earlier segments.
-            carry = F.last(f"_last_{c}", ignorenulls=True).over(before)
-        else:
-            carry = F.lag(f"_last_{c}").over(sw)
-        carry_cols.append(carry.alias(f"_carry_{c}"))
-    carry_cols.append(F.lead("_seg_first").over(sw).alias("_next_seg_first"))
-    carry_cols += [
-        F.max(f"_segmax_{alias}").over(Window.partitionBy(*keys)).alias(f"_keymax_{alias}")
-        for _, alias in key_max
-    ]
-    carries = summary.select(*carry_cols)
-
-    out = out.join(F.broadcast(carries), part, "left")
-    for c in fill:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_carry_{c}")))
+    carries = summary.select(
+        *part,
+        F.lead("_first_order").over(sw).alias("_next_order"),
+        *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_carry_{c}") for c in fill],
+        *[F.lag(f"_last_{c}").over(sw).alias(f"_carry_{c}") for c in previous if c not in fill],
+        *[F.lead(f"_first_{c}").over(sw).alias(f"_next_{c}") for c in following],
+        *[F.sum(f"_sum_{alias}").over(before).alias(f"_before_{alias}") for _, alias in running],
+        *[F.max(f"_max_{alias}").over(Window.partitionBy(*keys)).alias(f"_all_{alias}") for _, alias in key_max],
+    )
+
+    out = out.join(carries, part, "left")
+    fixed = {c: F.coalesce(F.col(c), F.col(f"_carry_{c}")) for c in fill}
     for c in previous:
-        inside = F.col(f"_prev_{c}")
-        if c in fill:
-            # The preceding row's in-segment fill may still need the carry.
-            inside = F.coalesce(inside, F.col(f"_carry_{c}"))
-        out = out.withColumn(
-            f"previous_{c}", F.when(F.col(f"_first_{c}"), F.col(f"_carry_{c}")).otherwise(inside)
-        )
+        # The preceding row's fill may still lack what an earlier segment carries in.
+        inside = F.coalesce(F.col(f"previous_{c}"), F.col(f"_carry_{c}")) if c in fill else F.col(f"previous_{c}")
+        fixed[f"previous_{c}"] = F.when(F.col("_begins"), F.col(f"_carry_{c}")).otherwise(inside)
+    for c in following:
+        fixed[f"following_{c}"] = F.when(F.col("_ends"), F.col(f"_next_{c}")).otherwise(F.col(f"following_{c}"))
     if next_order:
-        out = out.withColumn(next_order, F.coalesce(F.col(next_order), F.col("_next_seg_first")))
+        fixed[next_order] = F.coalesce(F.col(next_order), F.col("_next_order"))
+    for _, alias in running:
+        fixed[alias] = F.col(alias) + F.coalesce(F.col(f"_before_{alias}"), F.lit(0))
     for _, alias in key_max:
-        out = out.withColumn(alias, F.when(F.col(HOT), F.col(f"_keymax_{alias}")).otherwise(F.col(alias)))
-    helper = [c for c in out.columns if c.startswith("_") and c not in df.columns]
-    return out.drop(*helper)
+        fixed[alias] = F.when(F.col(HOT), F.col(f"_all_{alias}")).otherwise(F.col(alias))
+    added = [c for c in fixed if c not in df.columns]
+    return out.withColumns(fixed).select(*df.columns, *added)
