@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir
-from tidemark.jobs import checks, loading, marts, questions, refresh, staging
+from tidemark.jobs import checks, loading, marts, questions, refresh, staging, workforce
 
 # (module, job) pairs; the SQL stating each answer is the module's <JOB>_SQL constant.
 JOBS = [
@@ -56,6 +56,15 @@ JOBS = [
     (loading, "load_legacy_export"),
     (loading, "append_raw_batch"),
     (loading, "sync_schema_batch"),
+    (loading, "refresh_across_schema_change"),
+    (loading, "reload_from_export"),
+    (marts, "views_follow_refresh"),
+    (checks, "build_and_test"),
+    (workforce, "compact_history"),
+    (workforce, "tenure_by_employee"),
+    (workforce, "payroll_cost_by_month"),
+    (workforce, "workforce_movement"),
+    (workforce, "report_revisions"),
 ]
 
 

@@ -57,3 +57,26 @@ def name_key(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     collapsed = F.regexp_replace(c, r"\s+", " ")
     return F.lower(F.regexp_replace(collapsed, r"^ | $", ""))
+
+
+def group_key(col: Column | str) -> Column:
+    """How group names are compared: lower case, no outer spaces, inner runs of spaces made one; NULL stays NULL."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.lower(F.trim(F.regexp_replace(c, " +", " ")))
+
+
+def instant_index(t: Column | str, instants: list[dt.datetime]) -> Column:
+    """How many of the ascending, zoneless ``instants`` lie before ``t``: the index of the first one at or after it.
+
+    A search tree of comparisons, so a row costs the logarithm of the list's length
+    and stays in generated code.  Meant for lists such as reporting dates.
+    """
+    c = F.col(t) if isinstance(t, str) else t
+
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(c <= ntz(instants[middle]), search(low, middle)).otherwise(search(middle + 1, high))
+
+    return search(0, len(instants))

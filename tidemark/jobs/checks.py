@@ -3,11 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.jobs.common import TABLES_SQL, current_of, history_of, raw_log
 from tidemark.operators import quality
+from tidemark.operators.quality import Check
+from tidemark.plans.refresh import build_all_tables
+from tidemark.plans.store import TableStore
+from tidemark.plans.workspace import new_workspace
 from tidemark.spec import EMPLOYEE_SPEC
 
+# The checks declared on the built tables.
+DECLARED = {
+    "staged_log": [Check("employee_id", "not_null"), Check("op", "not_null"), Check("op", "accepted_values", EMPLOYEE_SPEC.accepted_ops), Check("event_ts", "not_null")],
+    "current_state": [Check("employee_id", "not_null"), Check("employee_id", "unique"), Check("is_active", "not_null"), Check("effective_as_of", "not_null")],
+    "history": [Check("employee_id", "not_null"), Check("valid_from", "not_null")],
+}
+
 
 def check_not_null_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw rows missing an employee_id, op or event_ts: one row per missing column."""
@@ -94,3 +106,29 @@ SELECT r.ingestion_ts, r.raw_rows, r.rejected_rows, coalesce(k.kept_rows, 0) AS
   coalesce(l.late_rows, 0) AS late_rows
 FROM r LEFT JOIN k ON r.ingestion_ts IS NOT DISTINCT FROM k.ingestion_ts
 LEFT JOIN l ON r.ingestion_ts IS NOT DISTINCT FROM l.ingestion_ts"""
+
+
+def build_and_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build all three tables, run every check declared on them and report each one's failures.
+
+    Failures don't stop the job; each table is read once for all its checks.
+    """
+    built = build_all_tables(TableStore(spark, new_workspace(spark, "build-and-test")), raw_log(spark, base_dir))
+    reports = [
+        quality.count_failures(df, DECLARED[name]).select(F.lit(name).alias("table_name"), "*")
+        for name, df in (("staged_log", built.staged), ("current_state", built.current), ("history", built.history))
+    ]
+    return reports[0].union(reports[1]).union(reports[2])
+
+
+BUILD_AND_TEST_SQL = f"""WITH {TABLES_SQL}
+SELECT 'staged_log' AS table_name, 'employee_id' AS column_name, 'not_null' AS check_name, count(*) FILTER (WHERE employee_id IS NULL) AS failures FROM staged
+UNION ALL SELECT 'staged_log', 'op', 'not_null', count(*) FILTER (WHERE op IS NULL) FROM staged
+UNION ALL SELECT 'staged_log', 'op', 'accepted_values', count(*) FILTER (WHERE op NOT IN ('create', 'update', 'delete')) FROM staged
+UNION ALL SELECT 'staged_log', 'event_ts', 'not_null', count(*) FILTER (WHERE event_ts IS NULL) FROM staged
+UNION ALL SELECT 'current_state', 'employee_id', 'not_null', count(*) FILTER (WHERE employee_id IS NULL) FROM current_state
+UNION ALL SELECT 'current_state', 'employee_id', 'unique', count(*) - count(DISTINCT employee_id) FROM current_state
+UNION ALL SELECT 'current_state', 'is_active', 'not_null', count(*) FILTER (WHERE is_active IS NULL) FROM current_state
+UNION ALL SELECT 'current_state', 'effective_as_of', 'not_null', count(*) FILTER (WHERE effective_as_of IS NULL) FROM current_state
+UNION ALL SELECT 'history', 'employee_id', 'not_null', count(*) FILTER (WHERE employee_id IS NULL) FROM history
+UNION ALL SELECT 'history', 'valid_from', 'not_null', count(*) FILTER (WHERE valid_from IS NULL) FROM history"""

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.jobs.common import TABLES_SQL, raw_log
+from tidemark.jobs.common import TABLES_SQL, raw_log, tables_sql
 from tidemark.operators import scd, staging
 from tidemark.operators.merge import sync_schema, upsert
 from tidemark.sources.legacy import load_legacy_export as parse_export
-from tidemark.sources.tables import append_events, read_table, stamp
-from tidemark.plans.refresh import write_current, write_history, write_staged
-from tidemark.plans.store import TableStore
+from tidemark.sources.tables import append_events, create_raw_table, read_table, stamp
+from tidemark.plans import buckets
+from tidemark.plans.refresh import HISTORY, build_all_tables, write_current, write_history, write_staged
+from tidemark.plans.store import TableSets, TableStore
 from tidemark.plans.workspace import new_workspace
 from tidemark.spec import EMPLOYEE_SPEC
 
@@ -122,3 +123,52 @@ def marts_after_schema_change(spark: SparkSession, base_dir: str) -> DataFrame:
     staged = write_staged(store, _v2_staged(spark, base_dir), V2_SPEC)
     write_current(store, scd.current_state(staged, V2_SPEC), V2_SPEC)
     return write_history(store, scd.history(staged, V2_SPEC), V2_SPEC)
+
+
+def refresh_across_schema_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh stored tables with loads in the later schema; returns current state in the new columns.
+
+    Only buckets with new rows are rewritten, and in them only employees with new
+    rows are recomputed.  All others keep their stored values, read in the new schema.
+    """
+    store = buckets.BucketStore(spark, new_workspace(spark, "schema-refresh"))
+    buckets.build_all(store, raw_log(spark, base_dir))
+    return buckets.refresh_all(store, read_table(spark, base_dir, "employee_events_v2"), V2_SPEC).current
+
+
+REFRESH_ACROSS_SCHEMA_CHANGE_SQL = f"""WITH merged AS ({SYNC_SCHEMA_BATCH_SQL}),
+latest AS (
+  SELECT *, max(ingestion_ts) OVER (PARTITION BY employee_id) AS last_ingestion_ts,
+    last_value(department IGNORE NULLS) OVER w AS d, last_value(salary IGNORE NULLS) OVER w AS s, last_value(work_location IGNORE NULLS) OVER w AS l,
+    lead(event_ts) OVER (PARTITION BY employee_id ORDER BY event_ts) AS later
+  FROM merged WINDOW w AS (PARTITION BY employee_id ORDER BY event_ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT employee_id, d AS department, s AS salary, l AS work_location, event_ts AS effective_as_of, op <> 'delete' AS is_active, last_ingestion_ts
+FROM latest WHERE later IS NULL"""
+
+
+def reload_from_export(spark: SparkSession, base_dir: str, at: str = EXPORT_STAMP) -> DataFrame:
+    """Reset the raw log, load the legacy export into it as its only delivery, and rebuild every table; returns history.
+
+    The new log and tables are written beside the old ones and replace them all at
+    once, so a run that stops part way leaves the old ones in force, and a second
+    run gives the same tables.  Invalid rows are stored with their failing column.
+    """
+    sets = TableSets(spark, new_workspace(spark, "reload"))
+
+    def build(store: TableStore, rows: DataFrame, stamps: F.Column) -> None:
+        log = f"{store.root}/employee_events"
+        create_raw_table(spark, log)
+        build_all_tables(store, append_events(spark, log, rows, stamps))
+
+    def reload(store: TableStore) -> None:
+        valid, invalid = parse_export(read_table(spark, base_dir, "legacy_export"))
+        store.write("quarantine", invalid)
+        build(store, valid, stamp(at))
+
+    sets.replace(lambda store: build(store, raw_log(spark, base_dir), F.col("ingestion_ts")))
+    sets.replace(reload)
+    return sets.current().read(HISTORY)
+
+
+RELOAD_FROM_EXPORT_SQL = f"""WITH {tables_sql(f"(SELECT *, TIMESTAMPTZ '2025-07-15 00:00:00+00' AS ingestion_ts FROM ({LOAD_LEGACY_EXPORT_SQL}))")}
+SELECT * FROM history"""

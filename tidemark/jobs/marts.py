@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.jobs.common import AFTER_SQL, BEFORE_SQL, CUTOFF, TABLES_SQL, current_of, history_of, raw_log, staged_full, stamped, stamped_by
 from tidemark.operators import incremental, quality, scd, staging
 from tidemark.sources.generate import key_cohort
-from tidemark.plans.refresh import refresh_current, refresh_history, write_current, write_history, write_staged
+from tidemark.plans.refresh import STAGED, refresh_current, refresh_history, refresh_staged, write_current, write_history, write_staged
 from tidemark.plans.store import TableStore
 from tidemark.plans.workspace import new_workspace
 
@@ -103,3 +103,20 @@ WHERE b.employee_id IS NULL
    OR a.full_name IS DISTINCT FROM b.full_name OR a.department IS DISTINCT FROM b.department
    OR a.salary IS DISTINCT FROM b.salary OR a.is_active IS DISTINCT FROM b.is_active
    OR a.valid_to IS DISTINCT FROM b.valid_to"""
+
+
+def views_follow_refresh(spark: SparkSession, base_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """A view of the forward-filled log, defined before a refresh and read by its name after it.
+
+    Only the staged log is stored; the view fills it whenever it is read.
+    """
+    raw = raw_log(spark, base_dir)
+    store = TableStore(spark, new_workspace(spark, "views"))
+    write_staged(store, staging.stage_events(raw.where(stamped_by(cutoff))))
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW forward_filled_log AS {scd.forward_fill_sql(store.follow(STAGED))}")
+    refresh_staged(store, raw)
+    return spark.table("forward_filled_log")
+
+
+VIEWS_FOLLOW_REFRESH_SQL = f"""WITH {AFTER_SQL}
+SELECT employee_id, full_name, department, salary, op, event_ts, ingestion_ts FROM s1_filled"""

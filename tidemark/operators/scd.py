@@ -40,6 +40,28 @@ def forward_fill(
     return filled.select(*spec.staged_columns)
 
 
+def forward_fill_sql(table: str, spec: ChangeLogSpec = EMPLOYEE_SPEC) -> str:
+    """The text of a view that shows :func:`forward_fill` of a staged log in the catalogue.
+
+    A view can't count rows before it chooses a plan, so every timeline is cut into
+    months: values are filled within a month, and each month's last ones are
+    carried into the later months.  A hot key is thus spread over its months.
+    """
+    keys, t = ", ".join(spec.keys), spec.event_ts
+    last = ", ".join(f"max_by({a}, {t}) FILTER (WHERE {a} IS NOT NULL) AS {a}" for a in spec.attributes)
+    earlier = ", ".join(f"last_value({a}) IGNORE NULLS OVER earlier AS {a}" for a in spec.attributes)
+    filled = {a: f"coalesce(last_value(s.{a}) IGNORE NULLS OVER so_far, c.{a}) AS {a}" for a in spec.attributes}
+    columns = ", ".join(filled.get(c, f"s.{c}") for c in spec.staged_columns)
+    same = " AND ".join(f"s.{k} = c.{k}" for k in spec.keys)
+    return f"""WITH months AS (
+  SELECT {keys}, trunc({t}, 'month') AS month, {last} FROM {table} GROUP BY {keys}, trunc({t}, 'month')),
+carried AS (
+  SELECT {keys}, month, {earlier} FROM months
+  WINDOW earlier AS (PARTITION BY {keys} ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT {columns} FROM {table} s JOIN carried c ON {same} AND trunc(s.{t}, 'month') = c.month
+WINDOW so_far AS (PARTITION BY {", ".join(f"s.{k}" for k in spec.keys)}, c.month ORDER BY s.{t} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+
 def history(
     staged: DataFrame, spec: ChangeLogSpec = EMPLOYEE_SPEC, policy: SkewPolicy | None = DEFAULT_POLICY
 ) -> DataFrame:

@@ -55,7 +55,7 @@ class SkewPolicy:
 DEFAULT_POLICY = SkewPolicy()
 
 
-def _ticks(df: DataFrame, order: str) -> Column:
+def ticks(df: DataFrame, order: str) -> Column:
     """The order column as a whole number; microseconds for times."""
     kind = df.schema[order].dataType
     if isinstance(kind, T.TimestampNTZType):
@@ -78,7 +78,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str], order: str, policy: SkewPolicy)
     if (largest or 0) <= segment:
         return None
     hot = F.broadcast(counts.where(F.col("_n") > segment).select(*keys))
-    per_day = df.join(hot, keys, "left_semi").groupBy(*keys, F.floor(_ticks(df, order) / DAY).alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    per_day = df.join(hot, keys, "left_semi").groupBy(*keys, F.floor(ticks(df, order) / DAY).alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
     busiest = F.max("_n")
     width = F.when(busiest > segment, F.floor(F.lit(DAY) / F.ceil(busiest / segment))).otherwise(F.floor(F.lit(segment) / busiest) * DAY)
     path = new_workspace(df.sparkSession, "segments")
@@ -98,7 +98,7 @@ def assign_segments(
     hot = hot_keys(df, keys, order, policy) if policy is not None else None
     if hot is None:
         return df.withColumn(SEG, F.lit(0).cast("long")).withColumn(HOT, F.lit(False)), False
-    segment = F.floor(_ticks(df, order) / F.col(WIDTH)).cast("long")
+    segment = F.floor(ticks(df, order) / F.col(WIDTH)).cast("long")
     seg = (
         df.join(F.broadcast(hot), keys, "left")
         .withColumn(HOT, F.col(WIDTH).isNotNull())

@@ -27,9 +27,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidemark.functions.columns import epoch_ntz
 from tidemark.operators.incremental import changed_keys, key_high_water_marks
 from tidemark.operators.merge import upsert
 from tidemark.operators.scd import current_state, history
@@ -188,19 +186,3 @@ def apply_batch(
     Applying the same delivery again changes nothing.
     """
     return refresh_all(store, raw, spec, policy)
-
-
-def _stamp_micros(raw: DataFrame, spec: ChangeLogSpec):
-    dtype = raw.schema[spec.ingestion_ts].dataType
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(F.col(spec.ingestion_ts))
-    return F.timestamp_diff("MICROSECOND", epoch_ntz(), F.col(spec.ingestion_ts))
-
-
-def load_stamps(raw: DataFrame, spec: ChangeLogSpec = EMPLOYEE_SPEC) -> list[int]:
-    """The distinct non-NULL load stamps as epoch microseconds, ascending.
-
-    One value per delivery: a short list, so it is fine on the driver.
-    """
-    rows = raw.select(_stamp_micros(raw, spec).alias("_s")).where(F.col("_s").isNotNull()).distinct()
-    return [r[0] for r in rows.orderBy("_s").collect()]

@@ -21,9 +21,11 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v(\d{6})$")
 
@@ -39,6 +41,8 @@ class TableStore:
         self._schemas: dict[str, object] = {}
         # Scratch folders this store object wrote (see stash / clear_stash).
         self._stashed: list[str] = []
+        # Catalogue tables that follow a stored table (see follow).
+        self._followed: dict[str, str] = {}
 
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -108,8 +112,35 @@ class TableStore:
         target = self.path(name, v)
         out.write.mode("overwrite").parquet(target)
         self._schemas[target] = df.schema
+        if name in self._followed:
+            self._point_at(self._followed[name], target, df.schema)
         return self._read_path(target)
 
+    def follow(self, name: str) -> str:
+        """A catalogue table that always shows the latest committed version of a stored one; returns its name.
+
+        Each later :meth:`write` of this store switches the table's location, so SQL
+        views over it are resolved against the newest data whenever they are read.
+        Raises ``LookupError`` if nothing is stored under ``name`` yet.
+        """
+        if name not in self._followed:
+            stored = self.read(name)
+            if stored is None:
+                raise LookupError(f"no stored table {name!r}")
+            table = f"tidemark_{name}_{uuid.uuid4().hex[:12]}"
+            self._point_at(table, self.path(name, self.latest(name)), stored.schema)
+            self._followed[name] = table
+        return self._followed[name]
+
+    def _point_at(self, table: str, path: str, schema: T.StructType) -> None:
+        catalog = self.spark.catalog
+        if catalog.tableExists(table) and self.spark.table(table).schema == schema:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        else:  # an external table: dropping it leaves the files alone
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            catalog.createTable(table, path=path, source="parquet", schema=schema)
+        catalog.refreshTable(table)
+
     def stash(self, df: DataFrame, broadcast_below: int | None = None) -> DataFrame:
         """Compute ``df`` once into a scratch Parquet folder and return it read back.
 
@@ -141,18 +172,47 @@ class TableStore:
             fs.delete(jvm.org.apache.hadoop.fs.Path(self._stashed.pop()), True)
 
     def register_views(self, names: list[str] | None = None, prefix: str = "") -> list[str]:
-        """Expose the latest committed versions as temporary views for SQL users.
+        """Expose stored tables as temporary views for SQL users; returns the view names.
 
-        Views are lazy: nothing is read until a query runs, and each query sees
-        the version that was latest at registration.  Returns the view names.
+        A view shows the version that is the latest when it is read, also after
+        later writes of this store.
         """
         fs, root = self._fs_path(self.root)
         if names is None:
             names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()] if fs.exists(root) else []
         registered = []
         for name in names:
-            df = self.read(name)
-            if df is not None:
-                df.createOrReplaceTempView(f"{prefix}{name}")
+            if self.exists(name):
+                self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {prefix}{name} AS SELECT * FROM {self.follow(name)}")
                 registered.append(f"{prefix}{name}")
         return registered
+
+
+class TableSets:
+    """Whole sets of tables that replace each other at once.
+
+    A new set is written beside the current one and becomes current only when its
+    last marker is committed, so a reset of everything either happens or doesn't.
+    """
+
+    MARKER = "complete"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self._sets = TableStore(spark, self.root)
+
+    def current(self) -> TableStore | None:
+        """The latest complete set, or None."""
+        for number, _ in reversed(self._sets.versions("sets")):
+            store = TableStore(self.spark, self._sets.path("sets", number))
+            if store.exists(self.MARKER):
+                return store
+        return None
+
+    def replace(self, build: Callable[[TableStore], object]) -> TableStore:
+        """Let ``build`` write every table of a new set, then make that set the current one."""
+        taken = [number for number, _ in self._sets.versions("sets")]
+        store = TableStore(self.spark, self._sets.path("sets", max(taken, default=0) + 1))
+        build(store)
+        store.write(self.MARKER, self.spark.range(1))
+        return store
