@@ -1,4 +1,4 @@
-"""Operators not covered elsewhere: snapshot joins beyond the broadcast limit, column upserts, CSV loading."""
+"""Operators not covered elsewhere: snapshots against a range join, column upserts, CSV loading."""
 
 from __future__ import annotations
 
@@ -10,20 +10,31 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, rows_of
 from tidemark.jobs.common import raw_log
-from tidemark.operators import merge, scd, staging, temporal
+from tidemark.functions.columns import valid_at
+from tidemark.operators import merge, quality, scd, staging, temporal
 from tidemark.sources.tables import read_table
 from tidemark.spec import RAW_EMPLOYEE_SCHEMA
 from tidemark.sources.tables import load_csv
 
 
-def test_snapshot_join_without_broadcast_equals_broadcast(spark):
+def test_snapshots_equal_a_range_join(spark):
     base = data_dir("sf0.001")
     hist = scd.history(staging.stage_events(raw_log(spark, base)))
     reports = read_table(spark, base, "report_dates")
-    small = temporal.snapshots_at(hist, reports, "as_of_ts", ["report_id"])
-    bucketed = temporal.snapshots_at(hist, reports, "as_of_ts", ["report_id"], broadcast_limit=0)
-    assert small.count() > 0
-    assert rows_of(small.collect()) == rows_of(bucketed.select(*small.columns).collect())
+    got = temporal.snapshots_at(hist, reports, "as_of_ts", ["report_id"])
+    compared = hist.join(reports.select("report_id", "as_of_ts"), valid_at(F.col("as_of_ts")))
+    assert got.count() > 0
+    assert rows_of(got.collect()) == rows_of(compared.select(*got.columns).collect())
+    assert temporal.snapshots_at(hist, reports.limit(0), "as_of_ts", ["report_id"]).count() == 0
+
+
+def test_gap_behind_a_duplicated_version_is_found(spark):
+    """Both copies of the first version end on different days, one of them not where the next begins."""
+    t = lambda day: dt.datetime(2024, 1, day)
+    rows = [(1, t(1), t(5)), (1, t(1), t(4)), (1, t(5), None), (2, t(1), t(5)), (2, t(1), t(5)), (2, t(5), None)]
+    hist = spark.createDataFrame(rows, "employee_id long, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    got = {tuple(r) for r in quality.check_history_intervals(hist).collect()}
+    assert got == {(1, "duplicate_version"), (1, "gap_or_overlap"), (2, "duplicate_version")}
 
 
 def test_upsert_columns_overwrites_only_listed_columns(spark):

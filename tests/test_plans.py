@@ -64,14 +64,14 @@ def test_refresh_joins_broadcast_the_small_changed_side(spark):
     from pyspark.sql import functions as F
 
     from tidemark.operators.incremental import changed_keys
-    from tidemark.plans.refresh import BROADCAST_BYTES, write_history
+    from tidemark.plans.refresh import write_history
 
     raw = raw_log(spark, data_dir("sf0.001"))
     store = TableStore(spark, tempfile.mkdtemp(prefix="plan-"))
     cut = F.col("ingestion_ts") <= F.lit("2025-04-01 00:00:00").cast("timestamp")
     write_history(store, scd.history(staging.stage_events(raw.where(cut))))
     staged = refresh.write_staged(store, staging.stage_events(raw.where(F.col("ingestion_ts").isNotNull())))
-    changed = store.stash(changed_keys(staged, store.read("history")), BROADCAST_BYTES)
+    changed = store.stash(changed_keys(staged, store.read("history")))
     plan = _formatted(staged.join(changed, ["employee_id"], "left_semi"))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
     assert "SortMergeJoin" not in plan

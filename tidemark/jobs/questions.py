@@ -83,11 +83,16 @@ def _named(spark: SparkSession, base_dir: str, names: DataFrame) -> DataFrame:
     return temporal.keys_with_name(current_of(spark, base_dir), names, "full_name")
 
 
+def _history_of_keys(spark: SparkSession, base_dir: str, keys: DataFrame) -> DataFrame:
+    """History of the given employees only: the staged log is restricted before anything is ordered."""
+    return scd.history(staged_full(spark, base_dir).join(keys.select("employee_id").distinct(), "employee_id", "left_semi"))
+
+
 def change_trail_by_name(spark: SparkSession, base_dir: str, name: str = TEST_ACCOUNT_NAME) -> DataFrame:
     """Every version of the employees currently named ``name``, with each version's previous salary."""
     names = spark.createDataFrame([(name,)], "full_name string")
     keys = _named(spark, base_dir, names)
-    trail = temporal.change_trail(history_of(spark, base_dir), keys, "salary")
+    trail = temporal.with_previous(_history_of_keys(spark, base_dir, keys), "salary").select(*OUT, "valid_from", "valid_to", "previous_salary")
     return trail.orderBy("valid_from", "employee_id")
 
 
@@ -105,7 +110,7 @@ ORDER BY valid_from, employee_id"""
 def change_trail_by_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change trails for every distinct name in the name-lookup requests."""
     keys = _named(spark, base_dir, read_table(spark, base_dir, "name_lookups"))
-    trail = temporal.change_trail(history_of(spark, base_dir), keys, "salary")
+    trail = temporal.with_previous(_history_of_keys(spark, base_dir, keys), "salary").select(*OUT, "valid_from", "valid_to", "previous_salary")
     return keys.join(trail, "employee_id", "inner").select("requested_name", *trail.columns)
 
 
@@ -119,7 +124,7 @@ JOIN trail ON trail.employee_id = c.employee_id"""
 def change_trail_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change trails for every employee named in the key-lookup requests."""
     keys = read_table(spark, base_dir, "key_lookups").where(F.col("employee_id").isNotNull())
-    return temporal.change_trail(history_of(spark, base_dir), keys, "salary")
+    return temporal.with_previous(_history_of_keys(spark, base_dir, keys), "salary").select(*OUT, "valid_from", "valid_to", "previous_salary")
 
 
 CHANGE_TRAIL_BY_KEY_SQL = f"""WITH {TABLES_SQL}, {_TRAIL_SQL}
@@ -184,7 +189,7 @@ WHERE h.is_active"""
 def first_version_by_name(spark: SparkSession, base_dir: str, name: str = TEST_ACCOUNT_NAME) -> DataFrame:
     """The first recorded values of each employee currently named ``name``."""
     names = spark.createDataFrame([(name,)], "full_name string")
-    return temporal.first_versions(history_of(spark, base_dir), _named(spark, base_dir, names))
+    return temporal.first_versions(staged_full(spark, base_dir), _named(spark, base_dir, names), order="event_ts")
 
 
 _FIRST_SQL = """
@@ -202,7 +207,7 @@ def first_version_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     matched = requests.select("lookup_id", F.col("full_name").alias("_req")).join(
         current.select("employee_id", "full_name"), F.col("_req") == F.col("full_name"), "inner"
     ).select("lookup_id", "employee_id")
-    first = temporal.first_versions(history_of(spark, base_dir), matched)
+    first = temporal.first_versions(staged_full(spark, base_dir), matched, order="event_ts")
     return matched.join(first, "employee_id", "inner").select("lookup_id", *OUT)
 
 

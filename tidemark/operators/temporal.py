@@ -13,7 +13,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import epoch_ntz, name_key, valid_at
+from tidemark.functions.columns import epoch_ntz, instant_index, name_key, valid_at
 from tidemark.operators.timeline import DEFAULT_POLICY, SkewPolicy, scan_timeline
 from tidemark.spec import EMPLOYEE_SPEC, IS_ACTIVE, VALID_FROM, VALID_TO, ChangeLogSpec
 
@@ -117,11 +117,15 @@ def lookup_as_of(hist: DataFrame, key, t: Column, spec: ChangeLogSpec = EMPLOYEE
     return hist.where(_key_filter(spec, key) & valid_at(t)).select(*spec.keys, *spec.attributes)
 
 
-def first_versions(hist: DataFrame, keys: DataFrame, spec: ChangeLogSpec = EMPLOYEE_SPEC) -> DataFrame:
-    """Each given key's earliest version (smallest ``valid_from``), as an aggregate."""
+def first_versions(hist: DataFrame, keys: DataFrame, spec: ChangeLogSpec = EMPLOYEE_SPEC, order: str = VALID_FROM) -> DataFrame:
+    """Each given key's earliest version (smallest ``order``), as an aggregate.
+
+    Nothing precedes a first version, so its values are those of the first event:
+    the staged log, ordered by event time, serves as well as history.
+    """
     versions = hist.join(keys.select(*spec.keys).distinct(), list(spec.keys), "left_semi")
     first = versions.groupBy(*spec.keys).agg(
-        F.min_by(F.struct(*[F.col(a) for a in spec.attributes]), F.col(VALID_FROM)).alias("_first")
+        F.min_by(F.struct(*[F.col(a) for a in spec.attributes]), F.col(order)).alias("_first")
     )
     return first.select(*spec.keys, *[F.col(f"_first.{a}").alias(a) for a in spec.attributes])
 
@@ -175,35 +179,21 @@ def as_of_join(
     )
 
 
-def snapshots_at(
-    hist: DataFrame,
-    instants: DataFrame,
-    t_col: str,
-    instant_cols: Sequence[str],
-    broadcast_limit: int = 100_000,
-) -> DataFrame:
-    """Every version valid at each instant of a (small) instant table.
-
-    The instant table -- reporting dates, say -- is broadcast when a count
-    shows it holds at most ``broadcast_limit`` rows; the history side is then
-    streamed once with a range predicate.  Beyond the limit both sides are
-    bucketed by day: each version emits the days it covers within the span of
-    the instants, an equi-join on the day pairs it with the instants of that
-    day, and the exact interval test follows.
+def snapshots_at(hist: DataFrame, instants: DataFrame, t_col: str, instant_cols: Sequence[str]) -> DataFrame:
+    """Every version valid at each instant of a table of instants, such as reporting dates.
+
+    The distinct instants are numbered; a version is repeated for the numbers it
+    covers, and an equi-join on the number adds the instants' columns.  No version
+    is compared with an instant outside its interval.  The list of distinct
+    instants is held on the driver: the result has a whole snapshot for each.
     """
-    inst = instants.where(F.col(t_col).isNotNull()).select(*instant_cols, F.col(t_col).alias("_t"))
-    if inst.count() <= broadcast_limit:
-        j = hist.join(F.broadcast(inst), valid_at(F.col("_t")), "inner")
-        return j.withColumnRenamed("_t", t_col)
-    span = inst.agg(F.min("_t").alias("lo"), F.max("_t").alias("hi"))
-    lo, hi = span.select("lo").scalar(), span.select("hi").scalar()
-    start = F.greatest(F.col(VALID_FROM), lo)
-    end = F.least(F.coalesce(F.col(VALID_TO), hi), hi)
-    days = hist.where(start <= end).withColumn(
-        "_day", F.explode(F.sequence(F.to_date(start), F.to_date(end)))
-    )
-    j = days.join(inst.withColumn("_day", F.to_date("_t")), "_day", "inner").drop("_day")
-    return j.where(valid_at(F.col("_t"))).withColumnRenamed("_t", t_col)
+    asked = instants.where(F.col(t_col).isNotNull())
+    at = [r[0] for r in asked.select(t_col).distinct().orderBy(t_col).collect()]
+    first, after = instant_index(VALID_FROM, at), F.when(F.col(VALID_TO).isNull(), len(at)).otherwise(instant_index(VALID_TO, at))
+    covering = hist.withColumns({"_first": first, "_after": after}).where("_first < _after")
+    repeated = covering.withColumn("_instant", F.explode(F.sequence("_first", F.col("_after") - 1))).drop("_first", "_after")
+    numbered = asked.select(*instant_cols, t_col, instant_index(t_col, at).alias("_instant"))
+    return repeated.join(numbered, "_instant").drop("_instant")
 
 
 def headcount_by_group(
@@ -213,14 +203,12 @@ def headcount_by_group(
     value_col: str,
     group_col: str,
     extra_cols: Sequence[str] = (),
-    broadcast_limit: int = 100_000,
 ) -> DataFrame:
     """Active headcount and value total per snapshot and group, groups matched by name key.
 
     Snapshot rows are aggregated first (map-side combined), so only one row
-    per (snapshot, group spelling) reaches the join with the group list, which
-    is broadcast when a count shows it is small.  A spelling that matches no
-    group keeps its own first spelling and NULL extra columns.
+    per (snapshot, group spelling) reaches the join with the group list.  A
+    spelling that matches no group keeps its own first spelling and NULL extra columns.
     """
     key = name_key(F.col(group_col))
     counted = (
@@ -233,8 +221,6 @@ def headcount_by_group(
         )
     )
     dim = groups.select(key.alias("_k"), F.col(group_col).alias("_canonical"), *extra_cols)
-    if dim.count() <= broadcast_limit:
-        dim = F.broadcast(dim)
     j = counted.join(dim, "_k", "left")
     return j.select(
         *snapshot_cols,

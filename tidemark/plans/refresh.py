@@ -43,10 +43,6 @@ from tidemark.operators.timeline import DEFAULT_POLICY, SkewPolicy
 from tidemark.plans.store import TableStore
 from tidemark.spec import EMPLOYEE_SPEC, VALID_FROM, ChangeLogSpec
 
-# Stashed key sets and slices at most this large on storage (compressed Parquet)
-# are broadcast into the joins with the stored tables.
-BROADCAST_BYTES = 32 * 1024 * 1024
-
 STAGED = "staged"
 CURRENT = "current_state"
 HISTORY = "history"
@@ -104,7 +100,7 @@ def refresh_staged(store: TableStore, raw: DataFrame, spec: ChangeLogSpec = EMPL
         return write_staged(store, stage_events(raw.where(F.col(spec.ingestion_ts).isNotNull()), spec), spec)
     # An empty stored log has no mark, so every stamped row is new: a full build.
     new = filter_new_events(normalize_events(raw, spec), staged, spec).where(has_identity(spec))
-    fresh = store.stash(dedup_events(new, spec), BROADCAST_BYTES)
+    fresh = store.stash(dedup_events(new, spec))
     if fresh.isEmpty():
         return staged
     return write_staged(store, upsert(staged, fresh, spec.identity), spec)
@@ -122,11 +118,11 @@ def refresh_current(
     if target is None:
         return write_current(store, current_state(staged, spec), spec)
     found = changed_keys(staged, target, spec, marks=marks) if keys is None else keys
-    changed = store.stash(found, BROADCAST_BYTES)
+    changed = store.stash(found)
     if changed.isEmpty():
         return target
     slice_ = staged.join(changed, list(spec.keys), "left_semi")
-    fresh = store.stash(current_state(slice_, spec), BROADCAST_BYTES)
+    fresh = store.stash(current_state(slice_, spec))
     return write_current(store, upsert(target, fresh, spec.keys), spec)
 
 
@@ -143,11 +139,11 @@ def refresh_history(
     if target is None:
         return write_history(store, history(staged, spec, policy), spec)
     found = changed_keys(staged, target, spec, marks=marks) if keys is None else keys
-    changed = store.stash(found, BROADCAST_BYTES)
+    changed = store.stash(found)
     if changed.isEmpty():
         return target
     slice_ = staged.join(changed, list(spec.keys), "left_semi")
-    fresh = store.stash(history(slice_, spec, policy), BROADCAST_BYTES)
+    fresh = store.stash(history(slice_, spec, policy))
     return write_history(store, upsert(target, fresh, [*spec.keys, VALID_FROM]), spec)
 
 

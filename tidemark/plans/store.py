@@ -24,7 +24,6 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v(\d{6})$")
@@ -141,28 +140,20 @@ class TableStore:
             catalog.createTable(table, path=path, source="parquet", schema=schema)
         catalog.refreshTable(table)
 
-    def stash(self, df: DataFrame, broadcast_below: int | None = None) -> DataFrame:
+    def stash(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` once into a scratch Parquet folder and return it read back.
 
         Intermediate results that several later steps read (changed keys, a
         recomputed slice) are written once instead of being recomputed by each
         reader; the write also cuts their lineage.  Unlike an eager reliable
-        checkpoint, the plan runs a single time.
-
-        With ``broadcast_below`` the result is marked for broadcasting when its
-        measured size on storage is at most that many bytes, so joins against a
-        large table leave the large side where it is.
+        checkpoint, the plan runs a single time.  Spark knows the size of what was
+        written, so it broadcasts a small result into joins with large tables.
         """
         path = f"{self.root}/_scratch/{uuid.uuid4().hex}"
         df.write.parquet(path)
         self._stashed.append(path)
         self._schemas[path] = df.schema
-        out = self._read_path(path)
-        if broadcast_below is not None:
-            fs, p = self._fs_path(path)
-            if fs.getContentSummary(p).getLength() <= broadcast_below:
-                out = F.broadcast(out)
-        return out
+        return self._read_path(path)
 
     def clear_stash(self) -> None:
         """Remove the scratch folders this store object wrote; committed tables never refer to them."""
