@@ -68,3 +68,6 @@ def test_templates_that_rewrite_history_are_detected():
     assert not rewrites
     assert [text[a:b] for a, b in inner] == ["hi", "note|hello", "bye"]
     assert spans[0][0] == 0 and spans[-1][1] == len(text)
+    odd = [("user", "a\uffffb"), ("assistant", "ok"), ("\ufffe", "\uffff")]  # characters that Unicode never assigns
+    text, _, inner, _ = chat.format_turns(odd, chat.instruct_template)
+    assert [text[a:b] for a, b in inner] == ["a\uffffb", "ok", "\uffff"]

@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 
 Turn = tuple[str, str]
 
-#: A character that texts don't use (Unicode never assigns it).
-MARK = "\uffff"
-
 #: How a turn of each usual role opens, and how every turn ends.
 OPENINGS = {"user": "[INST] ", "assistant": "[/INST] ", "system": "[SYS] "}
 OTHER, CLOSING = "[ROLE] ", "</s>"
@@ -70,14 +67,16 @@ def format_turns(turns: list[Turn], template: Callable[[list[Turn]], str]) -> tu
     be trusted, and none are given.
     """
     before, spans, inner = template([]), [], []
+    used = set(template(turns)).union(*(text for _, text in turns))
+    mark = next(c for c in map(chr, range(0xFFFF, 0xDFFF, -1)) if c not in used)  # a character that nothing here holds
     for i, (role, _) in enumerate(turns):
         now = template(turns[: i + 1])
         if common(before, now) < len(before):
             return template(turns), [], [], True
-        probe = template([*turns[:i], (role, MARK)])
-        start = probe.index(MARK)
+        probe = template([*turns[:i], (role, mark)])
+        start = probe.index(mark)
         spans.append((len(before), len(now)))
-        inner.append((start, len(now) - (len(probe) - start - len(MARK))))
+        inner.append((start, len(now) - (len(probe) - start - 1)))
         before = now
     return before, spans, inner, False
 
