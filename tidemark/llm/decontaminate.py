@@ -8,10 +8,13 @@ the sets' similarity says little; the search goes by containment:
   hashes, as many as could be missing from a document that contains it plus one,
   reckoned for the largest item of its partition.  So any document that contains
   the item has at least one hash of the signature.
-- Documents are split into shingles where they are read.  Those that an item
-  has are counted per document and item; the others go no further.
-- An item found by its signature is reported if the exact share of its shingles
-  reaches the threshold.
+- Documents are split into shingles where they are read and looked up among the
+  signatures only.  A document that holds a hash of an item's signature is a
+  candidate for that item.
+- Candidates are verified by the exact share of the item's shingles that they hold.
+
+Items of fewer words than a shingle are searched for as a whole, by shingles of
+their own length.
 """
 
 from __future__ import annotations
@@ -21,7 +24,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Shingles of benchmark items that are sent to all tasks at once; a larger benchmark is searched in several rounds.
+from tidemark.plans.workspace import new_workspace
+
+#: Signature hashes of benchmark items that are sent to all tasks at once; a larger benchmark is searched in several rounds.
 SENT = 500_000
 
 
@@ -40,6 +45,27 @@ def shingles(rows: DataFrame, key: str, n: int) -> DataFrame:
     return rows.select(key, F.explode(F.slice(F.transform("words", at), F.lit(1), whole)).alias("h"))
 
 
+def _search(docs: DataFrame, items: DataFrame, n: int, percent: int) -> DataFrame:
+    """Containment of items, given as `item_id` and `h` of their distinct n-word shingles."""
+    sizes = items.groupBy("item_id").agg(F.count("*").alias("n_shingles"), F.array_sort(F.collect_set("h")).alias("all"))
+    # Partitions by size: up to 1, 2, 4, ... shingles.
+    largest = F.pow(F.lit(2), F.ceil(F.log2("n_shingles"))).cast("long")
+    signature = (largest * (100 - percent) / 100).cast("int") + 1
+    signed = sizes.select("item_id", F.explode(F.slice("all", F.lit(1), signature)).alias("h"))
+    rounds = max(1, -(-signed.count() // SENT))
+    text = shingles(docs, "doc_id", n)
+    found = [text.join(F.broadcast(signed.where(F.expr(f"pmod(xxhash64(item_id), {rounds}) = {k}"))), "h").select("doc_id", "item_id") for k in range(rounds)]
+    path = new_workspace(docs.sparkSession, "candidates")
+    reduce(DataFrame.union, found).distinct().write.parquet(path)
+    pairs = docs.sparkSession.read.schema(found[0].schema).parquet(path)
+    # Only candidates' texts are split again, and their shingles meet only the items that they may contain.
+    held = shingles(docs.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id", n).distinct()
+    asked = pairs.join(items, "item_id")
+    shared = asked.join(held, ["doc_id", "h"]).groupBy("doc_id", "item_id").agg(F.count("*").alias("n_shared"))
+    exact = shared.join(sizes.select("item_id", "n_shingles"), "item_id").where(F.col("n_shared") * 100 >= F.col("n_shingles") * percent)
+    return exact.select("doc_id", "item_id", "n_shared", "n_shingles", (F.col("n_shared") / F.col("n_shingles")).alias("containment"))
+
+
 def contained_items(docs: DataFrame, benchmark: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Items of which a document has at least `percent` per cent of the distinct n-word shingles.
 
@@ -47,25 +73,15 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, n: int = 5, percent:
     other columns are ignored.  Returns a row per document and item with
     `doc_id`, `item_id`, `n_shared`, `n_shingles` (of the item) and
     `containment`.  Null and blank texts contain nothing and are found nowhere.
-    An item of fewer than n words is found only in documents that consist of it.
+    An item of fewer than n words is found where its words follow each other.
     Ids must be unique; rows without one are left out.
     """
-    items = shingles(benchmark, "item_id", n).distinct()
-    sizes = items.groupBy("item_id").agg(F.count("*").alias("n_shingles"))
-    # Partitions by size: up to 1, 2, 4, ... shingles.
-    largest = F.pow(F.lit(2), F.ceil(F.log2("n_shingles"))).cast("long")
-    signature = (largest * (100 - percent) / 100).cast("long") + 1
-    sizes = sizes.withColumn("signature", signature)
-    first = F.array_sort(F.collect_set("h"))
-    signed = items.join(sizes, "item_id").groupBy("item_id", "n_shingles", "signature").agg(first.alias("all"))
-    signed = signed.select("item_id", "n_shingles", F.posexplode("all").alias("rank", "h"), "signature").withColumn("signs", F.col("rank") < F.col("signature"))
-
-    rounds = max(1, -(-items.count() // SENT))
-    text = shingles(docs, "doc_id", n)
+    docs = docs.select("doc_id", "text")
+    words = shingles(benchmark, "item_id", 1).groupBy("item_id").agg(F.count("*").alias("n_words"))
+    lengths = words.select(F.least("n_words", F.lit(n)).cast("int").alias("n")).distinct().collect()  # n at most
+    sized = benchmark.select("item_id", "text").join(words, "item_id")
     found = []
-    for k in range(rounds):
-        part = signed.where(F.expr(f"pmod(xxhash64(item_id), {rounds}) = {k}")).select("item_id", "n_shingles", "h", "signs")
-        hits = text.join(F.broadcast(part), "h").distinct().groupBy("doc_id", "item_id", "n_shingles")
-        found.append(hits.agg(F.count("*").alias("n_shared"), F.max("signs").alias("signs")))
-    found = reduce(DataFrame.union, found).where(F.col("signs") & (F.col("n_shared") * 100 >= F.col("n_shingles") * percent))
-    return found.select("doc_id", "item_id", "n_shared", "n_shingles", (F.col("n_shared") / F.col("n_shingles")).alias("containment"))
+    for k in sorted({r.n for r in lengths} | {n}):
+        mine = sized.where(F.col("n_words") >= n if k == n else F.col("n_words") == k)
+        found.append(_search(docs, shingles(mine, "item_id", k).distinct(), k, percent))
+    return reduce(DataFrame.union, found)
