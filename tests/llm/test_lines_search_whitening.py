@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
 import re
@@ -10,7 +11,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tidemark.llm import line_repeats, ranked_search, whitening
+from tests.conftest import data_dir
+from tidemark.llm import jobs, line_repeats, ranked_search, whitening
 
 LOWER = {i: i + 32 for i in range(65, 91)}
 
@@ -60,6 +62,17 @@ def test_lines_stay_in_their_first_document(docs, rows):
     assert got == kept_lines(rows)
 
 
+def test_jobs_on_stored_tables(spark):
+    """The registered jobs give the digests and ranks of the brute-force versions on whole tables."""
+    folder = data_dir("sf0.001")
+    stored = [(r.doc_id, r.text) for r in jobs.table(spark, folder, "documents").collect()]
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    got = {tuple(r) for r in jobs.drop_shared_lines(spark, folder).collect()}
+    assert got == {(doc, n, dropped, digest(kept)) for doc, (n, dropped, kept) in kept_lines(stored).items()}
+    items = [(r.item_id, r.text) for r in jobs.table(spark, folder, "benchmark").collect()]
+    assert sorted((tuple(r) for r in jobs.closest_documents(spark, folder).collect()), key=str) == ranking(stored, items, 50)
+
+
 def test_common_line_is_spread_over_tasks(spark):
     """One line in every document: its copies cross the borders of sorted tasks."""
     many = spark.range(3000).selectExpr("id AS doc_id", "'the same line everywhere' AS text")

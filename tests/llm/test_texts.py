@@ -220,6 +220,13 @@ def test_benchmark_items_by_exact_containment(spark, docs, texts):
     assert len({d for d, i, _ in found if i == 2}) >= 10
 
 
+def test_short_benchmark_items_are_found_inside_long_texts(spark):
+    rows = [(1, "far " * 900 + "Twice\tthree four " + "off " * 900), (2, "three four twice"), (3, "twice three"), (4, None), (5, "twice")]
+    items = spark.createDataFrame([(1, "twice three four"), (2, "Twice"), (3, " "), (4, "four twice three")], "item_id long, text string")
+    found = decontaminate.contained_items(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (1, 2), (2, 2), (3, 2), (5, 2)}
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rows = [(i, "same" if i % 5 == 0 else f"pair {i // 10}" if i % 5 == 1 else f"text {i}") for i in range(997)]
     placed = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), shards=7).collect()
@@ -253,9 +260,14 @@ def test_classifier_tells_held_out_junk_from_prose(spark):
     text = lambda good: " ".join(rng.choice(words) + ("" if good else "$$$") for _ in range(40))  # junk made up for the test
     rows = [(i, text(i % 3 > 0), int(i % 3 > 0)) for i in range(300)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    model = quality.train_quality(labelled.where("doc_id < 200"))
+    model = quality.train_quality(labelled, labelled.where("doc_id < 200"))
     scored = quality.score_quality(labelled.where("doc_id >= 200"), model).collect()
     assert all((r.score >= 0.7) == (r.quality == 1) for r in scored)
+    # What counts may stand far behind in a long text.
+    late = labelled.withColumn("text", F.concat(F.repeat(F.lit("the river and its banks "), 2000), F.repeat("text", 40)))
+    model = quality.train_quality(late, late.where("doc_id < 200"))
+    far = quality.score_quality(late.where("doc_id >= 200"), model).collect()
+    assert min(r.score for r in far if r.quality) > max(r.score for r in far if not r.quality)
     blank = quality.score_quality(spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string"), model).collect()
     assert all(0 <= r.score <= 1 for r in blank)
 
@@ -270,5 +282,5 @@ def test_empty_tables_give_empty_results(spark, empty, tmp_path):
     assert decontaminate.contained_items(empty, spark.createDataFrame([], "item_id long, text string")).count() == 0
     token_files.write_token_files(empty, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), f"{tmp_path}/none")
     assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
-    model = quality.train_quality(empty.withColumn("quality", F.lit(1)))
+    model = quality.train_quality(empty, empty.withColumn("quality", F.lit(1)))
     assert quality.score_quality(empty, model).count() == 0

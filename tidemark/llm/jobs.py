@@ -27,16 +27,15 @@ def vocabulary_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts to learn quality from: labelled documents outside the fold that is held out."""
-    labels = labels.where((fold(4) != 2) & F.col("quality").isNotNull()).select("doc_id", "quality")
-    return docs.where(fold(4) != 2).select("doc_id", "text").join(labels, "doc_id")
+def training_labels(labels: DataFrame) -> DataFrame:
+    """Labels to learn quality from: those outside the fold that is held out."""
+    return labels.where(fold(4) != 2).select("doc_id", "quality")
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's quality with a classifier that has not seen the held-out fold."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    model = quality.train_quality(labelled_texts(docs, table(spark, folder, "labels")))
+    model = quality.train_quality(docs, training_labels(table(spark, folder, "labels")))
     scored = quality.score_quality(docs, model)
     return scored.select("doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
 

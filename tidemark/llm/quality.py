@@ -63,16 +63,31 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(total / np.maximum(count, 1) + self.bias, -700, 700)))
 
 
-def fit(texts: list[str], labels: np.ndarray, buckets: int = 1 << 16, width: int = 8, epochs: int = 12, rate: float = 2.0, seed: int = 3) -> QualityModel:
-    """Train on labelled texts; labels are 0 or 1, and both classes weigh the same in total."""
+BUCKETS = 1 << 16
+
+
+def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each whole text's distinct buckets and how often each occurs."""
+    for batch in batches:
+        out = []
+        for text in batch["text"]:
+            counts = np.zeros(BUCKETS, np.int64)
+            for bucket, _ in features(pa.array([text.as_py() or ""]), BUCKETS):
+                counts += np.bincount(bucket, minlength=BUCKETS)
+            seen = np.flatnonzero(counts)
+            out.append((seen.astype(np.uint16).tobytes(), counts[seen].astype(np.uint32).tobytes()))
+        buckets, times = (pa.array([x[i] for x in out], pa.binary()) for i in (0, 1))
+        yield pa.record_batch([batch["place"], batch["quality"], buckets, times], ["place", "quality", "buckets", "times"])
+
+
+def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, buckets: int = BUCKETS, width: int = 8, epochs: int = 12, rate: float = 2.0, seed: int = 3) -> QualityModel:
+    """Train on labelled texts, given as their buckets and the share of each.
+
+    Labels are 0 or 1, and both classes weigh the same in total.
+    """
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 1 / width, (buckets, width))
     layer, bias = np.zeros((width, 2)), np.zeros(2)
-    bags: list[tuple[np.ndarray, np.ndarray]] = []
-    for text in texts:
-        parts = [bucket for bucket, _ in features(pa.array([text or ""]), buckets)]
-        seen, times = np.unique(np.concatenate(parts), return_counts=True) if parts else (np.zeros(0, np.int64), np.zeros(0))
-        bags.append((seen, times / max(times.sum(), 1)))
     shares = np.bincount(labels, minlength=2) / max(len(labels), 1)
     weight = 0.5 / np.maximum(shares, 1e-9)
     for epoch in range(epochs):
@@ -92,17 +107,22 @@ def fit(texts: list[str], labels: np.ndarray, buckets: int = 1 << 16, width: int
     return QualityModel(vectors @ (layer[:, 1] - layer[:, 0]), float(bias[1] - bias[0]))
 
 
-def train_quality(labelled: DataFrame, most: int = 3000, longest: int = 20_000) -> QualityModel:
+def train_quality(docs: DataFrame, labels: DataFrame, most: int = 3000) -> QualityModel:
     """Fit on at most `most` labelled texts, as many of each class as there are up to half of them.
 
-    `labelled` needs `doc_id`, `text` and `quality` (0 or 1; other rows are
-    ignored).  The sample is picked by a hash of doc_id, so it is the same each
-    time; of a text over `longest` characters its beginning is learned from.
+    `docs` needs `doc_id` and `text`, `labels` needs `doc_id` and `quality` (0 or 1;
+    other rows are ignored).  The sample is picked from the labels by a hash of
+    doc_id, so it is the same each time.  Its whole texts are turned into feature
+    counts where they are read, in one scan; only these counts reach the driver.
     With one class only, or none, the scores rest on what there is.
     """
-    usable = labelled.where("quality in (0, 1)").select("doc_id", F.expr(f"left(text, {longest})").alias("text"), F.col("quality").cast("int").alias("quality"))
-    rows = [row for label in (0, 1) for row in usable.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most // 2).collect()]
-    return fit([r.text for r in rows], np.array([r.quality for r in rows], np.int64))
+    usable = labels.where("quality in (0, 1) and doc_id is not null").select(F.col("doc_id").cast("long"), F.col("quality").cast("int").alias("quality"))
+    chosen = [row for label in (0, 1) for row in usable.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most // 2).collect()]
+    sample = docs.sparkSession.createDataFrame([(r.doc_id, r.quality, i) for i, r in enumerate(chosen)], "doc_id long, quality int, place int")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(F.broadcast(sample), "doc_id").select("place", "quality", "text")
+    found = sorted(texts.mapInArrow(_bags, "place int, quality int, buckets binary, times binary").collect())
+    bags = [(np.frombuffer(r.buckets, np.uint16).astype(np.int64), np.frombuffer(r.times, np.uint32).astype(float)) for r in found]
+    return fit([(seen, times / max(times.sum(), 1)) for seen, times in bags], np.array([r.quality for r in found], np.int64))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, column: str = "text", out: str = "score") -> DataFrame:
