@@ -28,7 +28,7 @@ def without(spark: SparkSession, docs: DataFrame, dropped: DataFrame) -> DataFra
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    model = quality.train_quality(jobs.labelled_texts(docs, jobs.table(spark, sf_dir, "labels")))
+    model = quality.train_quality(docs, jobs.training_labels(jobs.table(spark, sf_dir, "labels")))
     return quality.score_quality(docs.select(COLUMNS), model, out="quality_score").where(F.col("quality_score") >= jobs.GOOD).select(COLUMNS)
 
 
