@@ -114,6 +114,8 @@ def test_bpe_equals_the_library_and_decodes_to_the_text(docs, texts):
         assert np.frombuffer(r.token_ids, "<u4").tolist() == library.encode_ordinary(text)
         assert bytes(r.decoded) == text.encode()
         assert r.block == "y"
+    together = byte_pairs.encode_and_decode(docs, path).collect()
+    assert sorted((r.doc_id, bytes(r.token_ids), bytes(r.decoded)) for r in together) == sorted((r.doc_id, bytes(r.token_ids), bytes(r.decoded)) for r in encoded)
 
 
 def test_bpe_equals_the_library_where_spaces_touch_other_white_space():

@@ -21,14 +21,19 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.textbytes import flat, pieces
+
 #: How the byte-level vocabularies split a text into words.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: A space that may belong to longer white space: beside any other white space, or at the end.
 LONGER_SPACE = regex.compile(r" (?:(?=\s)|(?<=\s )|\Z)")
 
-#: Encoded parts of texts that a task remembers before it starts anew.
-REMEMBERED = 1_000_000
+#: Bytes of encoded parts of texts that a task remembers before it starts anew, and what an entry takes besides.
+REMEMBERED, ENTRY = 100 << 20, 200
+
+#: Bytes of text or ids that are converted at once.
+SLICE = 4 << 20
 
 #: Upper ends of the length ranges, in bytes; longer words get a matrix each.
 LENGTHS = (4, 8, 12, 16, 24, 32, 64, 128, 512)
@@ -84,6 +89,7 @@ class ByteBpe:
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.words = regex.compile(PATTERN)
         self.known: dict[str, bytes] = {}
+        self.remembered = 0
         size = max(ranks.values()) + 1
         spelled = [b""] * size
         for token, r in ranks.items():
@@ -176,12 +182,15 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as packed little-endian unsigned 32-bit integers."""
-        if len(self.known) > REMEMBERED:
+        if self.remembered > REMEMBERED:
             self.known.clear()
+            self.remembered = 0
         texts = [self.parts(t) for t in texts]
         new = {part: self.words.findall(part) for part in set().union(*texts).difference(self.known)}
         merged = self.merge_words(list(set().union(*new.values())))
-        self.known.update((part, b"".join(map(merged.__getitem__, words))) for part, words in new.items())
+        for part, words in new.items():
+            self.known[part] = ids = b"".join(map(merged.__getitem__, words))
+            self.remembered += len(part) + len(ids) + ENTRY
         return [b"".join(map(self.known.__getitem__, parts)) for parts in texts]
 
     def decode(self, ids: np.ndarray) -> bytes:
@@ -198,33 +207,22 @@ def vocabulary(lines: bytes) -> ByteBpe:
     return ByteBpe.from_lines(lines)
 
 
-def _slices(texts: list[str], size: int = 4 << 20) -> Iterator[list[str]]:
-    """Consecutive texts of about `size` characters together."""
-    part, total = [], 0
-    for text in texts:
-        part.append(text)
-        total += len(text)
-        if total >= size:
-            yield part
-            part, total = [], 0
-    if part:
-        yield part
-
-
 def _apply(column: str, out: str, ranks, convert):
     """A function for mapInArrow that adds or replaces `out` by what `convert` makes of `column`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = convert(vocabulary(ranks.value), batch.column(column))
-            keep = [name for name in batch.schema.names if name != out]
-            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in keep), pa.array(values, pa.binary())], [*keep, out])
+        for whole in batches:
+            for a, b in pieces(flat(whole.column(column))[1], SLICE):  # small batches bound what a task holds
+                batch = whole.slice(a, b - a)
+                values = convert(vocabulary(ranks.value), batch.column(column))
+                keep = [name for name in batch.schema.names if name != out]
+                yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in keep), pa.array(values, pa.binary())], [*keep, out])
 
     return run
 
 
 def _encode(bpe: ByteBpe, texts: pa.Array) -> list[bytes]:
-    return [ids for part in _slices([t or "" for t in texts.to_pylist()]) for ids in bpe.encode(part)]
+    return bpe.encode([t or "" for t in texts.to_pylist()])
 
 
 def _decode(bpe: ByteBpe, packed: pa.Array) -> list[bytes]:
@@ -252,3 +250,11 @@ def decode_ids(df: DataFrame, ranks_file: str, column: str = "token_ids", out: s
     with open(ranks_file, "rb") as f:
         ranks = df.sparkSession.sparkContext.broadcast(f.read())
     return df.mapInArrow(_apply(column, out, ranks, _decode), _schema(df, out))
+
+
+def encode_and_decode(df: DataFrame, ranks_file: str, column: str = "text", ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
+    """Both of the above in one pass, so that a task holds the vocabulary once."""
+    with open(ranks_file, "rb") as f:
+        ranks = df.sparkSession.sparkContext.broadcast(f.read())
+    encode, decode = _apply(column, ids, ranks, _encode), _apply(ids, decoded, ranks, _decode)
+    return df.mapInArrow(lambda batches: decode(encode(batches)), df.drop(ids, decoded).withColumns({ids: F.lit(b""), decoded: F.lit(b"")}).schema)

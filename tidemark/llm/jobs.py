@@ -44,8 +44,7 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with a byte-level vocabulary, decode it again, and digest both."""
     ranks = vocabulary_file("byte_bpe_50k.tiktoken")
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    encoded = byte_pairs.encode_texts(docs, ranks).drop("text")
-    decoded = byte_pairs.decode_ids(encoded, ranks)
+    decoded = byte_pairs.encode_and_decode(docs, ranks)
     n_tokens = (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens")
     return decoded.select("doc_id", n_tokens, F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
