@@ -3,11 +3,14 @@
 Two documents are linked when the Jaccard similarity of their sets of distinct
 n-word shingles is at least a given percentage.
 
-1. *Meeting.*  Linked sets differ in a bounded number D of shingles.  Dealing
-   every set's shingles by hash into more than D parts leaves at least one part
-   equal in both, so documents that share no equal part can't be linked.  Each
-   document sends one fingerprint per part; equal fingerprints connect
-   documents of about the same size into candidate groups.
+1. *Meeting.*  All shingles are put in one order, rare ones first.  Of a set of
+   s shingles a linked set lacks at most d, so two linked sets have a shingle in
+   common among the first d + 1 of each.  Documents that meet in one of these
+   form candidate groups.  Common shingles, such as those of a passage that many
+   documents quote, are hardly ever among the first, so they bring no unrelated
+   documents together.  How common a shingle is, is counted over all documents
+   in a table of fixed size by its hash; that decides only the order, and any
+   order finds all links.
 2. *Search.*  Each group is searched with DivideSkip: an inverted list per
    shingle holds the documents that have it.  For each document the longest of
    its lists are set aside, the short ones are heap-merged, and a document that
@@ -23,11 +26,11 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from functools import cache
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +41,8 @@ from tidemark.plans.workspace import shared_root
 #: Shingles that one search holds at most per piece of a large group.
 PIECE_SHINGLES = 500_000
 
-#: Top bits of a fingerprint that hold its size class; there are fewer than 70 classes.
-CLASS_BITS = 7
+#: Counters for how common shingles are, and the slices in which Spark adds them up.
+COUNTERS, SLICES = 1 << 18, 16
 
 #: Binary searches made at once.
 PROBES = 1 << 16
@@ -48,72 +51,9 @@ PROBES = 1 << 16
 MERGE_COST = 0.001
 
 
-def size_classes(largest: int) -> list[int]:
-    """Lower bounds of the classes of set sizes, each half as large again as the one before."""
-    bounds = [1, 2]
-    while bounds[-1] <= largest:
-        bounds.append(bounds[-1] * 3 // 2 + 1)
-    return bounds
-
-
-@cache
-def parts_for(least: int, differ: int) -> int:
-    """Parts to deal sets into, so that more than `differ` of them are filled even by a set of only `least` shingles.
-
-    That holds but for one set in a thousand or fewer; very small sets get four parts a shingle.
-    """
-    parts = differ + 2
-    while parts < 4 * least:
-        empty = np.exp(-least / parts)
-        spread = np.sqrt(parts * max(0.0, empty - (1 + least / parts) * empty**2))
-        if parts * (1 - empty) - 3 * spread > differ:
-            break
-        parts += 1 + parts // 50
-    return parts
-
-
-def part_fingerprints(shingles: np.ndarray, percent: int, bounds: list[int]) -> np.ndarray:
-    """Fingerprints of which two sets share at least one if they are linked and not equal.
-
-    A set belongs to the class of its size and, if a linked set can be in the
-    next class, to that one too.  Within a class linked sets differ in at most D
-    shingles, so at most D of their parts differ.  If a set fills more than D
-    parts, one of those is equal in both; a set that fills fewer adds a common
-    mark.  The top bits of a fingerprint are its class.
-    """
-    size, found = len(shingles), []
-    own = int(np.searchsorted(bounds, size, "right")) - 1
-    for level in (own, own + 1):
-        if level > own and 100 * size < percent * bounds[level]:
-            break
-        top = bounds[level + 1] - 1
-        differ = 2 * top * (100 - percent) // (100 + percent)
-        if not differ:
-            continue
-        parts = parts_for(-(-percent * bounds[level] // 100), differ)
-        part = (shingles % U(parts)).astype(np.int64)
-        value = np.zeros(parts, U)
-        np.add.at(value, part, mix(shingles))
-        full = np.bincount(part, minlength=parts) > 0
-        marks = mix(value + mix(np.arange(parts, dtype=U)))[full]
-        if full.sum() <= differ:
-            marks = np.append(marks, U(0))
-        found.append(in_class(marks, level))
-    return np.concatenate(found) if found else np.zeros(0, U)
-
-
-def in_class(marks: np.ndarray, level: int) -> np.ndarray:
-    """Fingerprints with the size class in their top bits."""
-    return (marks >> U(CLASS_BITS)) | U(level << (64 - CLASS_BITS))
-
-
-def connections(value: np.ndarray, doc: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each size class the links that connect documents with equal fingerprints; both arrays are sorted by fingerprint."""
-    again = np.flatnonzero(value[1:] == value[:-1]) + 1
-    level = value[again] >> U(64 - CLASS_BITS)
-    for one in np.unique(level):
-        at = again[level == one]
-        yield int(one), *forest(doc[at], doc[at - 1])
+def set_mark(shingles: np.ndarray) -> int:
+    """Names a shingle set in candidate groups, where equal sets count as one."""
+    return int(mix(shingles).sum(dtype=U)) >> 1
 
 
 def _describe(n: int):
@@ -121,56 +61,103 @@ def _describe(n: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(s), int(mix(s).sum(dtype=U)) >> 1, int(mix(s ^ U(0x5851F42D4C957F2D)).sum(dtype=U)) >> 1) for s in shingle_sets(batch.column("text"), n)]
+            rows = [(len(s), set_mark(s), int(mix(s ^ U(0x5851F42D4C957F2D)).sum(dtype=U)) >> 1) for s in shingle_sets(batch.column("text"), n)]
             size, a, b = (pa.array(x, pa.int64()) for x in (zip(*rows) if rows else ([], [], [])))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), size, a, b], ["doc_id", "n_shingles", "set_a", "set_b"])
 
     return run
 
 
-def _fingerprints(n: int, percent: int, shares: int):
-    """Fingerprints with their documents, packed by share; of a batch's documents that have the same one, only the first."""
+def _count(n: int):
+    """In how many of a task's documents the shingles of each counter occur, by slice."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bounds = size_classes(1 << 40)
+        counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
-            prints = [part_fingerprints(s, percent, bounds) if len(s) else s for s in shingle_sets(batch.column("text"), n)]
-            if not prints:
+            for shingles in shingle_sets(batch.column("text"), n):
+                np.add.at(counts, (shingles % U(COUNTERS)).astype(np.int64), 1)
+        parts = [(np.flatnonzero(part), part[part > 0]) for part in counts.reshape(SLICES, -1)]
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(range(SLICES), pa.int64()),
+                pa.array([at.astype(np.int32).tobytes() for at, _ in parts], pa.binary()),
+                pa.array([times.tobytes() for _, times in parts], pa.binary()),
+            ],
+            ["slice", "at", "times"],
+        )
+
+    return run
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """One slice of the counters, added up over all tasks."""
+    total = np.zeros(COUNTERS // SLICES, np.int64)
+    for at, times in zip(table["at"], table["times"], strict=True):
+        total[np.frombuffer(at.as_buffer(), np.int32)] += np.frombuffer(times.as_buffer(), np.int64)
+    return pa.table({"slice": table["slice"][:1], "total": pa.array([total.tobytes()], pa.binary())})
+
+
+def shingle_counts(texts: DataFrame, n: int) -> np.ndarray:
+    """How common the shingles of each counter are in all documents."""
+    tasks = texts.select("text").mapInArrow(_count(n), "slice long, at binary, times binary")
+    counts = np.zeros((SLICES, COUNTERS // SLICES), np.int64)
+    for row in tasks.groupBy("slice").applyInArrow(_add_up, "slice long, total binary").collect():
+        counts[row["slice"]] = np.frombuffer(row["total"], np.int64)
+    return counts.ravel()
+
+
+def rarest(shingles: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarray:
+    """As many of a set's rarest shingles as a linked set can lack, and one more."""
+    lacks = len(shingles) - -(-percent * len(shingles) // 100)
+    order = np.lexsort((shingles, counts[(shingles % U(len(counts))).astype(np.int64)]))
+    return shingles[order[: lacks + 1]]
+
+
+def _meeting_points(n: int, percent: int, shares: int, counts: Broadcast):
+    """The rarest shingles of each set, packed by share; of a batch's sets that have the same one, only the first."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = {set_mark(s): rarest(s, percent, counts.value) for s in shingle_sets(batch.column("text"), n) if len(s)}
+            if not sets:
                 continue
-            value, doc = np.concatenate(prints), np.repeat(ids, [len(p) for p in prints])
-            order = np.lexsort((doc, value))
-            value, doc = value[order], doc[order]
+            value, mark = np.concatenate(list(sets.values())), np.repeat(np.array(list(sets), np.int64), [len(x) for x in sets.values()])
+            order = np.lexsort((mark, value))
+            value, mark = value[order], mark[order]
             again = np.append(False, value[1:] == value[:-1])
-            # Documents dropped from a fingerprint stay connected with its first one through a fingerprint of their own.
-            kept = [(value[~again], doc[~again])]
-            for level, a, b in connections(value, doc):
-                link = in_class(mix(a.astype(U) ^ mix(b.astype(U))), level)
-                kept += [(link, a), (link, b)]
-            value, doc = (np.concatenate(x) for x in zip(*kept, strict=True))
+            # Sets dropped from a shingle stay connected with its first one through a meeting point of their own.
+            a, b = connections(value, mark)
+            link = mix(a.astype(U) ^ mix(b.astype(U)))
+            value, mark = np.concatenate([value[~again], link, link]), np.concatenate([mark[~again], a, b])
             share = (value % U(shares)).astype(np.int64)
             order = np.argsort(share, kind="stable")
-            value, doc, cuts = value[order], doc[order], np.searchsorted(share[order], np.arange(shares + 1))
+            value, mark, cuts = value[order], mark[order], np.searchsorted(share[order], np.arange(shares + 1))
             full = np.flatnonzero(np.diff(cuts))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(full, pa.int64()),
                     pa.array([value[cuts[i] : cuts[i + 1]].tobytes() for i in full], pa.binary()),
-                    pa.array([doc[cuts[i] : cuts[i + 1]].tobytes() for i in full], pa.binary()),
+                    pa.array([mark[cuts[i] : cuts[i + 1]].tobytes() for i in full], pa.binary()),
                 ],
-                ["share", "prints", "docs"],
+                ["share", "points", "sets"],
             )
 
     return run
 
 
+def connections(value: np.ndarray, mark: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the sets with equal values; both arrays are sorted by value."""
+    again = np.flatnonzero(value[1:] == value[:-1]) + 1
+    return forest(mark[again], mark[again - 1])
+
+
 def _meet(table: pa.Table) -> pa.Table:
-    """Links that connect documents with equal fingerprints, by size class."""
-    value = np.concatenate([np.frombuffer(x.as_buffer(), U) for x in table["prints"]])
-    doc = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table["docs"]])
-    order = np.lexsort((doc, value))
-    found = [pa.table({"level": pa.array([level] * len(a), pa.int64()), "a": a, "b": b}) for level, a, b in connections(value[order], doc[order])]
-    return pa.concat_tables([pa.table({x: pa.array([], pa.int64()) for x in ("level", "a", "b")}), *found])
+    """Links that connect the sets of a share that have a meeting point in common."""
+    value = np.concatenate([np.frombuffer(x.as_buffer(), U) for x in table["points"]])
+    mark = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table["sets"]])
+    order = np.lexsort((mark, value))
+    a, b = connections(value[order], mark[order])
+    return pa.table({"a": a, "b": b})
 
 
 class InvertedLists:
@@ -274,11 +261,11 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     equal = sets.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first"))
     sets = sets.join(equal, ["set_a", "set_b", "n_shingles"], "left")
 
-    prints = known.mapInArrow(_fingerprints(n, percent, count), "share long, prints binary, docs binary")
-    near = prints.groupBy("share").applyInArrow(_meet, "level long, a long, b long")
-    groups = components(near.select(F.struct("level", F.col("a").alias("doc")).alias("a"), F.struct("level", F.col("b").alias("doc")).alias("b")))
-    members = groups.union(groups.select("component", "component").distinct()).select(F.col("node.doc").alias("doc_id"), "component")
-    members = members.join(sets.where("doc_id = first").select("doc_id", "n_shingles"), "doc_id").checkpoint()
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(known, n))
+    points = known.mapInArrow(_meeting_points(n, percent, count, counts), "share long, points binary, sets binary")
+    groups = components(points.groupBy("share").applyInArrow(_meet, "a long, b long"))
+    members = groups.union(groups.select("component", "component").distinct()).select(F.col("node").alias("set_a"), "component")
+    members = members.join(sets.where("doc_id = first").select("set_a", "doc_id", "n_shingles"), "set_a").drop("set_a").checkpoint()
 
     weights = members.groupBy("component").agg(F.sum("n_shingles").alias("weight"), F.count("*").alias("n")).where("n > 1")
     small = max(1, -(-(weights.agg(F.sum("weight")).first()[0] or 0) // PIECE_SHINGLES))
