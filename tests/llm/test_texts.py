@@ -80,12 +80,12 @@ def test_similar_documents_match_all_pairs(docs, texts, n, percent):
 
 def test_linked_sets_always_meet():
     rng = np.random.default_rng(5)
-    counts = rng.integers(1, 9, 64)
+    counts = rng.integers(0, 9, 64)
     for percent, small, large in [(50, 10, 20), (50, 1, 2), (80, 40, 50), (85, 17, 20)]:
         for _ in range(200):
             large_set = np.unique(rng.integers(1, 1 << 60, large).astype(np.uint64))
             small_set = np.sort(rng.choice(large_set, small, replace=False))
-            assert len(np.intersect1d(*(overlap_join.rarest(x, percent, counts) for x in (small_set, large_set))))
+            assert len(np.intersect1d(*(x[overlap_join.rarest(x, percent, counts[(x % np.uint64(64)).astype(int)])] for x in (small_set, large_set))))
 
 
 def test_inverted_lists_find_exactly_the_similar_sets():

@@ -41,15 +41,18 @@ def dealt(keys: np.ndarray, shares: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return order, found, np.append(starts, len(keys))
 
 
-def questions(block: int, keys: np.ndarray, notes: np.ndarray | None, shares: int) -> pa.Table:
-    """A row for each share with the keys, and a note on each key, that it is to answer."""
+def questions(block: int, keys: np.ndarray, notes: np.ndarray | None, shares: int, sent: np.ndarray | None = None) -> pa.Table:
+    """A row for each share with the keys, and a note on each key, that it is to answer.
+
+    `sent` replaces the keys in the rows, for keys that a part tells apart well enough within a share.
+    """
     order, found, cuts = dealt(keys, shares)
 
     def pack(x: np.ndarray | None) -> pa.Array:
         parts = [b"" if x is None else x[order[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         return pa.array(parts[: len(found)], pa.binary())
 
-    return pa.table({"block": pa.array([block] * len(found), pa.int64()), "share": found, "keys": pack(keys), "notes": pack(notes)})
+    return pa.table({"block": pa.array([block] * len(found), pa.int64()), "share": found, "keys": pack(keys if sent is None else sent), "notes": pack(notes)})
 
 
 def unpacked(column: Sequence, kind) -> tuple[np.ndarray, np.ndarray]:

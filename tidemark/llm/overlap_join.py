@@ -8,9 +8,8 @@ n-word shingles is at least a given percentage.
    common among the first d + 1 of each.  Documents that meet in one of these
    form candidate groups.  Common shingles, such as those of a passage that many
    documents quote, are hardly ever among the first, so they bring no unrelated
-   documents together.  How common a shingle is, is counted over all documents
-   in a table of fixed size by its hash; that decides only the order, and any
-   order finds all links.
+   documents together.  Blocks of documents ask how often their shingles occur
+   in the whole corpus; a shingle that no other set has is no meeting point.
 2. *Search.*  Each group is searched with DivideSkip: an inverted list per
    shingle holds the documents that have it.  For each document the longest of
    its lists are set aside, the short ones are heap-merged, and a document that
@@ -30,20 +29,17 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import components, forest
+from tidemark.llm import blocks
+from tidemark.llm.components import components
 from tidemark.llm.textbytes import U, mix, shares, shingle_sets
-from tidemark.plans.workspace import shared_root
+from tidemark.plans.workspace import new_workspace, shared_root
 
 #: Shingles that one search holds at most per piece of a large group.
 PIECE_SHINGLES = 500_000
 
-#: Counters for how common shingles are, and the slices in which Spark adds them up.
-COUNTERS, SLICES = 1 << 18, 16
-
 #: Binary searches made at once.
 PROBES = 1 << 16
 
@@ -68,96 +64,65 @@ def _describe(n: int):
     return run
 
 
-def _count(n: int):
-    """In how many of a task's documents the shingles of each counter occur, by slice."""
+def rarest(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """Places of a set's rarest shingles: as many as a linked set can lack, and one more."""
+    lacks = len(shingles) - -(-percent * len(shingles) // 100)
+    return np.lexsort((shingles, common))[: lacks + 1]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for shingles in shingle_sets(batch.column("text"), n):
-                np.add.at(counts, (shingles % U(COUNTERS)).astype(np.int64), 1)
-        parts = [(np.flatnonzero(part), part[part > 0]) for part in counts.reshape(SLICES, -1)]
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(range(SLICES), pa.int64()),
-                pa.array([at.astype(np.int32).tobytes() for at, _ in parts], pa.binary()),
-                pa.array([times.tobytes() for _, times in parts], pa.binary()),
-            ],
-            ["slice", "at", "times"],
-        )
 
-    return run
+def _block_sets(block: pa.Table, n: int) -> dict[int, np.ndarray]:
+    """The distinct shingle sets of a block of documents, empty ones left out."""
+    return {set_mark(s): s for s in shingle_sets(block["text"], n) if len(s)}
 
 
-def _add_up(table: pa.Table) -> pa.Table:
-    """One slice of the counters, added up over all tasks."""
-    total = np.zeros(COUNTERS // SLICES, np.int64)
-    for at, times in zip(table["at"], table["times"], strict=True):
-        total[np.frombuffer(at.as_buffer(), np.int32)] += np.frombuffer(times.as_buffer(), np.int64)
-    return pa.table({"slice": table["slice"][:1], "total": pa.array([total.tobytes()], pa.binary())})
+def _ask(n: int, shares: int):
+    """How many sets of a block hold each of its shingles, to be added up over all blocks."""
 
+    def run(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+        known, times = np.unique(np.concatenate([np.zeros(0, U), *_block_sets(block, n).values()]), return_counts=True)
+        return blocks.questions(key[0].as_py(), known, times.astype(np.uint32), shares, (known >> U(32)).astype(np.uint32))
 
-def shingle_counts(texts: DataFrame, n: int) -> np.ndarray:
-    """How common the shingles of each counter are in all documents."""
-    tasks = texts.select("text").mapInArrow(_count(n), "slice long, at binary, times binary")
-    counts = np.zeros((SLICES, COUNTERS // SLICES), np.int64)
-    for row in tasks.groupBy("slice").applyInArrow(_add_up, "slice long, total binary").collect():
-        counts[row["slice"]] = np.frombuffer(row["total"], np.int64)
-    return counts.ravel()
+    return run
 
 
-def rarest(shingles: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarray:
-    """As many of a set's rarest shingles as a linked set can lack, and one more."""
-    lacks = len(shingles) - -(-percent * len(shingles) // 100)
-    order = np.lexsort((shingles, counts[(shingles % U(len(counts))).astype(np.int64)]))
-    return shingles[order[: lacks + 1]]
+def _answer(asked: pa.Table) -> pa.Table:
+    """How common each shingle is: 0 if one set has it, else the number of sets on a scale of 16 steps for each doubling up to 2**16."""
+    keys, cuts = blocks.unpacked(asked["keys"], np.uint32)
+    times, _ = blocks.unpacked(asked["notes"], np.uint32)
+    _, word = np.unique(keys, return_inverse=True)
+    total = np.bincount(word, times)
+    return blocks.replies(asked, np.minimum(16 * np.log2(np.maximum(total, 1)), 255).astype(np.uint8)[word], cuts)
 
 
-def _meeting_points(n: int, percent: int, shares: int, counts: Broadcast):
-    """The rarest shingles of each set, packed by share; of a batch's sets that have the same one, only the first."""
+def _meeting_points(n: int, percent: int, shares: int):
+    """The rarest shingles of each set of a block, but for those that no other set has."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = {set_mark(s): rarest(s, percent, counts.value) for s in shingle_sets(batch.column("text"), n) if len(s)}
-            if not sets:
-                continue
-            value, mark = np.concatenate(list(sets.values())), np.repeat(np.array(list(sets), np.int64), [len(x) for x in sets.values()])
-            order = np.lexsort((mark, value))
-            value, mark = value[order], mark[order]
-            again = np.append(False, value[1:] == value[:-1])
-            # Sets dropped from a shingle stay connected with its first one through a meeting point of their own.
-            a, b = connections(value, mark)
-            link = mix(a.astype(U) ^ mix(b.astype(U)))
-            value, mark = np.concatenate([value[~again], link, link]), np.concatenate([mark[~again], a, b])
-            share = (value % U(shares)).astype(np.int64)
-            order = np.argsort(share, kind="stable")
-            value, mark, cuts = value[order], mark[order], np.searchsorted(share[order], np.arange(shares + 1))
-            full = np.flatnonzero(np.diff(cuts))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(full, pa.int64()),
-                    pa.array([value[cuts[i] : cuts[i + 1]].tobytes() for i in full], pa.binary()),
-                    pa.array([mark[cuts[i] : cuts[i + 1]].tobytes() for i in full], pa.binary()),
-                ],
-                ["share", "points", "sets"],
-            )
+    def run(_: tuple[pa.Scalar, ...], block: pa.Table, answers: pa.Table) -> pa.Table:
+        sets = _block_sets(block, n)
+        known = np.unique(np.concatenate([np.zeros(0, U), *sets.values()]))
+        common = blocks.answered(known, answers, shares, np.uint8)
+        points, marks = [np.zeros(0, U)], [np.zeros(0, np.int64)]
+        for mark, shingles in sets.items():
+            seen = common[np.searchsorted(known, shingles)]
+            first = rarest(shingles, percent, seen)
+            first = first[seen[first] > 0]
+            points.append(shingles[first])
+            marks.append(np.full(len(first), mark))
+        return pa.table({"point": np.concatenate(points).view(np.int64), "mark": np.concatenate(marks)})
 
     return run
 
 
-def connections(value: np.ndarray, mark: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect the sets with equal values; both arrays are sorted by value."""
-    again = np.flatnonzero(value[1:] == value[:-1]) + 1
-    return forest(mark[again], mark[again - 1])
-
-
-def _meet(table: pa.Table) -> pa.Table:
-    """Links that connect the sets of a share that have a meeting point in common."""
-    value = np.concatenate([np.frombuffer(x.as_buffer(), U) for x in table["points"]])
-    mark = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table["sets"]])
-    order = np.lexsort((mark, value))
-    a, b = connections(value[order], mark[order])
-    return pa.table({"a": a, "b": b})
+def meetings(known: DataFrame, n: int, percent: int, count: int) -> DataFrame:
+    """Links that connect the shingle sets, named by their marks, that have a meeting point in common."""
+    spark = known.sparkSession
+    by_block = blocks.in_blocks(known, count).groupBy("block")
+    answers = by_block.applyInArrow(_ask(n, count), blocks.QUESTIONS).groupBy("share").applyInArrow(_answer, blocks.ANSWERS)
+    path = new_workspace(spark, "meeting-points")
+    by_block.cogroup(answers.groupBy("block")).applyInArrow(_meeting_points(n, percent, count), "point long, mark long").write.parquet(path)
+    points = spark.read.parquet(path)
+    shared = points.groupBy("point").agg(F.min("mark").alias("b"), F.max("mark").alias("last")).where("b < last")
+    return points.join(shared, "point").where("mark > b").select(F.col("mark").alias("a"), "b")
 
 
 class InvertedLists:
@@ -261,9 +226,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     equal = sets.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first"))
     sets = sets.join(equal, ["set_a", "set_b", "n_shingles"], "left")
 
-    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(known, n))
-    points = known.mapInArrow(_meeting_points(n, percent, count, counts), "share long, points binary, sets binary")
-    groups = components(points.groupBy("share").applyInArrow(_meet, "a long, b long"))
+    groups = components(meetings(known, n, percent, count))
     members = groups.union(groups.select("component", "component").distinct()).select(F.col("node").alias("set_a"), "component")
     members = members.join(sets.where("doc_id = first").select("set_a", "doc_id", "n_shingles"), "set_a").drop("set_a").checkpoint()
 
