@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
@@ -166,6 +167,18 @@ def test_forward_recursion_sums_over_all_state_paths():
     assert hidden_markov.log_likelihood(model, kinds, np.array([0, 4]))[0] == pytest.approx(math.log10(paths))
 
 
+def test_spellings_of_a_class_add_up_to_one():
+    counts = np.zeros((hidden_markov.EDGE + 1,) * 2)
+    abc = [97, 98, 99]
+    counts[np.ix_([*abc, hidden_markov.EDGE], abc)] = np.random.default_rng(8).integers(1, 9, (4, 3)) * 1e7
+    counts[abc, hidden_markov.EDGE] = 5e8
+    letters = hidden_markov.letter_model(counts)
+    words = pa.array(["".join(w) for size in range(1, 9) for w in itertools.product("abc", repeat=size)])
+    kinds = np.concatenate([part[3] for part in hidden_markov.tokens(words, 5)])
+    inside = hidden_markov.spellings(words, letters) - hidden_markov.class_shares(letters, 5)[kinds]
+    assert np.bincount(kinds, 10**inside)[:5] == pytest.approx(1, rel=1e-3)
+
+
 def test_training_raises_the_likelihood():
     rng = np.random.default_rng(4)
     kinds = np.concatenate([np.append(rng.integers(0, 5, 300) + 5 * (i % 2), 10) for i in range(20)])

@@ -13,8 +13,9 @@ and are never held in one place: each block of texts asks for the counts of its
 own words.  Within a class a word known from training has the probability
 c / (N + N*r), with its count c, the class's tokens N and the rate of new words
 r = distinct words / tokens over all training texts; an unknown word has
-r / (1 + r), times the probability of its spelling: each byte given the one
-before, counted over the words of training.
+r / (1 + r), times the probability of its spelling within the class: that of
+each byte given the one before, counted over the words of training, divided by
+the probability that a spelled word ends in the class's letters.
 """
 
 from __future__ import annotations
@@ -68,6 +69,27 @@ def spellings(column: pa.Array, letters: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
+def word_class(tail: np.ndarray, classes: int) -> np.ndarray:
+    """Class of words by their last three letters, as the digits last, second to last and third to last, each plus one, to base 257."""
+    return (mix(tail) % U(classes)).astype(np.int64)
+
+
+def class_shares(letters: np.ndarray, classes: int) -> np.ndarray:
+    """Log10 probability that a spelled word falls into each class; 0 for the end token's class."""
+    p = 10.0**letters
+    first, moves, last = p[EDGE, :EDGE], p[:EDGE, :EDGE], p[:EDGE, EDGE]
+    visits = np.linalg.solve(np.eye(EDGE) - moves.T, first)  # how often a word has each letter, on average
+    digit = np.arange(1, EDGE + 1, dtype=U)
+    total = np.bincount(word_class(digit * U(257**2), classes), first * last, classes)
+    for c in range(EDGE):
+        two = digit[c] * U(257**2) + digit * U(257)  # second to last letter
+        ending = moves[:, c] * last[c]
+        total += np.bincount(word_class(two, classes), first * ending, classes)
+        three = two[:, None] + digit
+        total += np.bincount(word_class(three, classes).ravel(), ((visits[:, None] * moves).T * ending[:, None]).ravel(), classes)
+    return np.append(np.log10(np.maximum(total, 1e-300)), 0.0)
+
+
 @dataclass
 class Model:
     """First state, moves between states, share of time in each state, and classes by state, all as probabilities."""
@@ -97,7 +119,7 @@ def tokens(column: pa.Array, classes: int) -> Iterator[tuple[int, int, np.ndarra
         for back in (1, 2, 3):
             place = ends - back
             tail = tail * U(257) + np.where(place >= starts, FOLD[part[np.maximum(place, 0)]].astype(U) + U(1), U(0)) if len(part) else tail
-        kind = (mix(tail) % U(classes)).astype(np.int64)
+        kind = word_class(tail, classes)
         yield a, b, np.insert(hashes, rows[1:], END), np.insert(kind, rows[1:], classes), rows + np.arange(b - a + 1)
 
 
@@ -249,6 +271,7 @@ def score_texts(docs: DataFrame, training: Column, model: Model | None = None) -
     if model is None:
         model = train(docs.where(training).select(F.col("text").cast("string").alias("text")))
     classes = len(model.emits) - 1
+    of_class = class_shares(model.letters, classes)
     count = shares(docs.sparkSession, docs)
     texts = blocks.in_blocks(docs, count, training.alias("training"))
 
@@ -272,7 +295,7 @@ def score_texts(docs: DataFrame, training: Column, model: Model | None = None) -
         rows = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[4]) for p in parts]))])
         add = lambda values: np.add.reduceat(values, rows[:-1])
         inner = (seen > 0) & (kinds < classes)
-        spelled = np.where(seen > 0, 0.0, spellings(block["text"], model.letters))
+        spelled = np.where(seen > 0, 0.0, spellings(block["text"], model.letters) - of_class[kinds])
         return pa.table(
             {
                 "doc_id": block["doc_id"],
