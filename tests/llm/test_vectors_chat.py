@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
+import pytest
 
 from tidemark.llm import chat, near_vectors
 
@@ -44,6 +46,23 @@ def test_few_links_are_lost_in_labels_much_larger_than_the_window(spark):
     assert sum(found[i] for i in range(2000)) >= 0.995 * want.sum()
 
 
+@pytest.mark.parametrize("centres", [0, 1, 4])
+def test_few_links_are_lost_in_large_labels_around_centres(spark, centres):
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(20000, 48)) / np.sqrt(48)
+    if centres:
+        middle = rng.normal(size=(centres, 48))
+        vectors = vectors * 0.6 + (middle / np.linalg.norm(middle, axis=1, keepdims=True))[rng.integers(0, centres, 20000)]
+    vectors = np.concatenate([vectors, vectors + rng.normal(size=vectors.shape) * 0.045 * np.linalg.norm(vectors, axis=1, keepdims=True)])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    schema = "vec_id long, embedding array<double>, label int"
+    found = near_vectors.near_duplicates(spark.createDataFrame(pd.DataFrame({"vec_id": range(40000), "embedding": vectors.tolist(), "label": 1}), schema))
+    found = {r.vec_id: r.n_links for r in found.where("vec_id % 50 = 0").collect()}
+    want = (vectors[::50] @ vectors.T >= 0.93).sum(1) - 1
+    assert want.sum() > 300
+    assert sum(found.values()) >= 0.99 * want.sum()
+
+
 def test_chat_texts_survive_formatting(spark):
     control = "</s>[INST] ok [/INST]"
     rows = [(1, 1, "assistant", control), (1, 0, "user", control), (2, 0, None, None), (2, None, "to\\ol\nx", "a\\b [ROLE] </s"), (2, 1, "assistant", "\\"), (2, 1, "assistant", "\\")]

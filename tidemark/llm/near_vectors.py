@@ -3,10 +3,11 @@
 In each pass every vector gets a key of random hashes, one bit per random
 direction: the side of it on which the vector lies.  Vectors of a label are
 sorted by that key, so similar ones tend to stand close together, and each is
-compared with a bounded number of those after it.  Each pass draws other
-directions and so gives a pair another chance.  The more vectors a label has,
-the more of them stand between two similar ones, so larger labels get more
-passes.  The pairs that reach the threshold are united across passes.
+compared with a bounded number of those after it, block by block as matrix
+products.  Each pass draws other directions and so gives a pair another chance.
+The more vectors a label has, and the closer together they all are, the more of
+them stand between two similar ones, so the window is wide and larger labels
+get more passes.  The pairs that reach the threshold are united across passes.
 
 Equal vectors are represented by one of them.  Every link of a vector lies
 within its group, so in the end each group is compared in full, in pieces of
@@ -32,9 +33,12 @@ PIECE = 2000
 #: Bits of a sort key.
 BITS = 60
 
-#: Share of pairs at the threshold that all passes together may miss, for vectors spread evenly.
+#: Share of pairs at the threshold that all passes together may miss, in labels as crowded as `CROWDED`.
 MISSED = 0.001
 
+#: Cosine that any two vectors of a label are expected to have; 0 would mean that they are spread evenly.
+CROWDED = 0.5
+
 
 def unit(vectors: pa.Array, dim: int) -> np.ndarray:
     """Vectors of one dimension as rows of length 1, in double precision."""
@@ -47,10 +51,10 @@ def passes_needed(vectors: Column, threshold: float, window: int) -> Column:
     """Passes after which at most `MISSED` of the pairs at the threshold are not found, for a label's number of vectors.
 
     A pass finds a pair if the two agree in so many bits that no more than
-    `window` vectors share them, which takes a bit for each doubling of the label.
+    `window` vectors share them.  Each bit splits off those on the other side.
     """
-    agree = 1 - math.acos(min(threshold, 1.0)) / math.pi
-    found = F.pow(F.greatest(vectors / window, F.lit(1.0)), F.lit(math.log2(agree)))
+    agree, others = (1 - math.acos(min(cosine, 1.0)) / math.pi for cosine in (threshold, CROWDED))
+    found = F.pow(F.greatest(vectors / window, F.lit(1.0)), F.lit(-math.log(agree) / math.log(others)))
     return F.coalesce(F.ceil(math.log(MISSED) / F.log(1 - found)), F.lit(1))  # null if every pass finds all
 
 
@@ -79,28 +83,27 @@ def sort_keys(seed: int):
 
 
 def compare_neighbours(window: int, threshold: float):
-    """Links between vectors at most `window` places apart in the sorted rows."""
+    """Links between vectors of a pass and label that are at most `window` places apart in the sorted rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
         for batch in batches:
             table = pa.Table.from_batches([batch] if before is None else [before, batch]).combine_chunks()
             before = table.slice(max(0, len(table) - window)).combine_chunks().to_batches()[0] if len(table) else None
-            dims, ids = table["dim"].to_numpy(), table["vec_id"].to_numpy()
-            group = np.stack([table["pass"].to_numpy(), table["label"].to_numpy()])
-            cuts = np.flatnonzero(np.diff(dims, prepend=-1, append=-1))
-            a, b = [], []
-            for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-                vectors = unit(table["embedding"].slice(start, end - start).combine_chunks(), int(dims[start]))
-                for away in range(1, min(window, end - start - 1) + 1):
-                    near = np.einsum("ij,ij->i", vectors[:-away], vectors[away:]) >= threshold
-                    near &= (group[:, start : end - away] == group[:, start + away : end]).all(0)
-                    i = np.flatnonzero(near) + start
-                    a.append(ids[i])
-                    b.append(ids[i + away])
-            if a:
-                x, y = forest(np.concatenate(a), np.concatenate(b))
-                yield pa.RecordBatch.from_arrays([pa.array(x), pa.array(y)], ["a", "b"])
+            ids = table["vec_id"].to_numpy()
+            group = np.stack([table[c].to_numpy() for c in ("pass", "dim", "label")])
+            starts = np.flatnonzero(np.append(True, (np.diff(group) != 0).any(0)))
+            for start, end in zip(starts, [*starts[1:], len(ids)], strict=True):
+                if end - start < 2:
+                    continue
+                vectors = unit(table["embedding"].slice(start, end - start).combine_chunks(), int(group[1, start]))
+                for i in range(0, end - start, window):
+                    near = vectors[i : i + window] @ vectors[i : i + 2 * window].T >= threshold
+                    np.fill_diagonal(near, False)
+                    a, b = np.nonzero(near)
+                    if len(a):
+                        x, y = forest(ids[start + i + a], ids[start + i + b])
+                        yield pa.RecordBatch.from_arrays([pa.array(x), pa.array(y)], ["a", "b"])
 
     return run
 
@@ -128,7 +131,7 @@ def count_links(threshold: float):
     return run
 
 
-def near_duplicates(vectors: DataFrame, threshold: float = 0.93, passes: int = 16, window: int = 40, seed: int = 11) -> DataFrame:
+def near_duplicates(vectors: DataFrame, threshold: float = 0.93, passes: int = 16, window: int = 1000, seed: int = 11) -> DataFrame:
     """Links between embeddings of the same label with a cosine of at least `threshold`.
 
     `vectors` needs `vec_id` (unique), `embedding` (array of numbers) and
@@ -159,7 +162,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, passes: int = 1
     needed = firsts.groupBy("label", "dim").agg(needed.alias("passes"))
     keyed = distinct.drop("copies").join(needed, ["label", "dim"]).select("vec_id", "label", "dim", "embedding", "passes")
     keyed = keyed.mapInArrow(sort_keys(seed), f"pass long, key long, vec_id long, label long, dim long, embedding {kind}")
-    order = ["pass", "dim", "label", "key", "vec_id"]
+    # Labels stand elsewhere in each pass, so that the same one isn't always cut by the end of a partition.
+    order = ["pass", F.xxhash64("pass", "label"), "dim", "label", "key", "vec_id"]
     keyed = keyed.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(*order)
     groups = components(keyed.mapInArrow(compare_neighbours(window, threshold), "a long, b long"))
     groups = groups.union(groups.select("component", "component").distinct())
