@@ -22,11 +22,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm.textbytes import flat, shares
+from tidemark.llm.textbytes import flat, pieces, shares
 
 #: Frequencies add up to 2**SCALE; a coder's state is at least LOW and moves 32 bits at a time.
 SCALE = 20
@@ -38,8 +39,11 @@ STRIDE = 128
 #: Ids after which a block ends; a longer document makes a longer block.
 BLOCK_IDS = 1 << 18
 
-#: Encoded parts of texts that a task remembers before it starts anew.
-REMEMBERED = 1_000_000
+#: Characters of encoded parts of texts that a task remembers before it starts anew.
+REMEMBERED = 4 << 20
+
+#: Bytes of text encoded at once; a longer single text is encoded alone.
+SLICE = 2 << 20
 
 BLOCK = "part int, block int, doc_ids binary, sizes binary, n_ids long, lanes int, checkpoints binary, stream binary, crc32 long"
 
@@ -115,7 +119,7 @@ class PartEncoder:
 
     The tokenizer drops white space and never looks across it, so a text's ids
     are those of its parts between spaces and line breaks, one after the other.
-    New parts go to the tokenizer many at a time, with a mark between them whose
+    Each distinct part of a batch is looked up once.  New parts go to the tokenizer many at a time, with a mark between them whose
     id then tells where each one's ids end.
     """
 
@@ -123,6 +127,7 @@ class PartEncoder:
 
     def __init__(self, description: str):
         self.tokenizer = Tokenizer.from_str(description)
+        self.held = 0
         self.mark = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
 
@@ -138,13 +143,25 @@ class PartEncoder:
         for part in set(parts).difference(plain):
             self.known[part] = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<i4").tobytes()
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as packed little-endian 32-bit integers."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > REMEMBERED:
+    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, `end` after each, and the index of each text's first id."""
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        parts = coded.dictionary.to_pylist()
+        if self.held > REMEMBERED:
             self.known.clear()
-        self.learn(list(set().union(*split).difference(self.known)))
-        return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
+            self.held = 0
+        new = [part for part in parts if part not in self.known]
+        self.held += sum(map(len, new))
+        self.learn(new)
+        ids = [*map(self.known.__getitem__, parts), np.array([end], "<i4").tobytes()]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        firsts = np.cumsum(sizes) - sizes
+        ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        each = np.insert(coded.indices.to_numpy().astype(np.int64), ends, len(parts))
+        stop = np.cumsum(sizes[each])
+        place = np.repeat(firsts[each] - stop + sizes[each], sizes[each]) + np.arange(stop[-1] if len(stop) else 0)
+        return np.frombuffer(b"".join(ids), "<i4")[place], np.append(0, stop[ends + np.arange(len(ends))])
 
 
 @lru_cache(maxsize=2)
@@ -160,46 +177,56 @@ def coder(freq: bytes) -> Coder:
     return Coder(np.frombuffer(freq, np.int64))
 
 
-def _encode(description, end: int):
+def id_type(size: int) -> str:
+    """The smallest unsigned integers that hold the ids of a vocabulary."""
+    return "<u2" if size <= 1 << 16 else "<u4"
+
+
+def _encode(description, end: int, size: int):
+    """Packed ids of each text, and after a partition's texts one row with how often each id occurs in them."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, last = part_encoder(description.value), np.array([end], "<i4").tobytes()
+        encoder, total, kind = part_encoder(description.value), np.zeros(size, np.int64), np.dtype(id_type(size))
         for batch in batches:
-            for i in range(0, batch.num_rows, 1000):
-                rows = batch.slice(i, 1000)
-                ids = [x + last for x in encoder.encode(rows.column("text").to_pylist())]
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            for a, b in pieces(flat(batch.column("text"))[1], SLICE):
+                rows = batch.slice(a, b - a)
+                ids, cuts = encoder.encode(rows.column("text"), end)
+                total += np.bincount(ids, minlength=size)
+                buffers = [None, pa.py_buffer((cuts * kind.itemsize).astype(np.int32)), pa.py_buffer(ids.astype(kind))]
+                packed = pa.Array.from_buffers(pa.binary(), b - a, buffers)
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), packed, pa.nulls(b - a, pa.binary())], ["doc_id", "ids", "counts"])
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([total.tobytes()], pa.binary())], ["doc_id", "ids", "counts"])
 
     return run
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        data, offsets = flat(batch.column("ids"))
-        counts = np.bincount(data[offsets[0] : offsets[-1]].view("<i4"), minlength=len(total))
-        counts[: len(total)] += total
-        total = counts
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tables = (np.frombuffer(x.as_py(), np.int64) for batch in batches for x in batch.column("counts"))
+    total = next(tables, np.zeros(0, np.int64)).copy()
+    for table in tables:
+        total += table
     found = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["id", "n"])
 
 
-def _write_blocks(freq):
+def _write_blocks(freq, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, number, part, total = coder(freq.value), 0, 0, 0
+        width = np.dtype(kind).itemsize
         docs: list[int] = []
         held: list[bytes] = []
 
         def close() -> pa.RecordBatch:
-            packed, sizes = b"".join(held), np.array([len(x) // 4 for x in held], "<i8")
-            stream, marks = code.encode(np.frombuffer(packed, "<i4"))
-            row = [part, number, np.array(docs, "<i8").tobytes(), sizes.tobytes(), int(sizes.sum()), LANES, marks, stream, zlib.crc32(packed)]
+            ids, sizes = np.frombuffer(b"".join(held), kind).astype("<i4"), np.array([len(x) // width for x in held], "<i8")
+            stream, marks = code.encode(ids)
+            row = [part, number, np.array(docs, "<i8").tobytes(), sizes.tobytes(), len(ids), LANES, marks, stream, zlib.crc32(ids.tobytes())]
             return pa.RecordBatch.from_pylist([dict(zip(SCHEMA.names, row, strict=True))], SCHEMA)
 
         for batch in batches:
             for doc, part, ids in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "part", "ids")), strict=True):
                 docs.append(doc)
                 held.append(ids)
-                total += len(ids) // 4
+                total += len(ids) // width
                 if total >= BLOCK_IDS:
                     yield close()
                     docs, held, total, number = [], [], 0, number + 1
@@ -220,26 +247,28 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
 
     `docs` needs `doc_id` and `text`; other columns are ignored.  `end_id`
     follows each document.  A null or empty text has only the end id.  Rows
-    without a doc_id can't be placed and are left out.  An empty table gives
-    files without blocks.  The tokenizer must drop white space, as word-end
+    without a doc_id can't be placed and are left out; rows with the same one
+    are ordered by their ids.  An empty table gives files without blocks.  The tokenizer must drop white space, as word-end
     vocabularies do.
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
         described = f.read()
-    size = Tokenizer.from_str(described).get_vocab_size()
+    size = max(Tokenizer.from_str(described).get_vocab_size(), end_id + 1)
     description = spark.sparkContext.broadcast(described)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    # Texts are encoded once; the ids wait beside the files while their frequencies are counted.
-    texts.mapInArrow(_encode(description, end_id), "doc_id long, ids binary").write.parquet(f"{path}/encoded")
+    # Texts are encoded once; the ids wait beside the files until all frequencies are known.
+    texts.mapInArrow(_encode(description, end_id, size), "doc_id long, ids binary, counts binary").write.parquet(f"{path}/encoded")
     encoded = spark.read.parquet(f"{path}/encoded")
-    counts = np.zeros(max(size, end_id + 1), np.int64)
-    for i, n in encoded.select("ids").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n")).collect():
+    counts = np.zeros(size, np.int64)
+    for i, n in encoded.where("counts is not null").select("counts").mapInArrow(_add_counts, "id long, n long").groupBy("id").agg(F.sum("n")).collect():
         counts[i] = n  # one row per id of the vocabulary
     packed = scaled(counts).astype("<i8").tobytes()
     spark.createDataFrame([(packed,)], "frequencies binary").coalesce(1).write.parquet(f"{path}/table")
-    placed = encoded.repartitionByRange(shares(spark, encoded, "ids", 16 << 20), "doc_id").sortWithinPartitions("doc_id")
-    blocks = placed.withColumn("part", F.spark_partition_id()).mapInArrow(_write_blocks(spark.sparkContext.broadcast(packed)), BLOCK)
+    encoded = encoded.where("counts is null").select("doc_id", "ids")
+    placed = encoded.repartitionByRange(shares(spark, encoded, "ids", 8 << 20), "doc_id").sortWithinPartitions("doc_id", "ids")
+    write = _write_blocks(spark.sparkContext.broadcast(packed), id_type(size))
+    blocks = placed.withColumn("part", F.spark_partition_id()).mapInArrow(write, BLOCK)
     blocks.write.option("compression", "none").parquet(f"{path}/blocks")
     folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/encoded")
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
