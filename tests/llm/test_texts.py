@@ -167,6 +167,33 @@ def test_forward_recursion_sums_over_all_state_paths():
     assert hidden_markov.log_likelihood(model, kinds, np.array([0, 4]))[0] == pytest.approx(math.log10(paths))
 
 
+def test_counts_of_training_are_exact_and_cutting_texts_changes_nothing():
+    rng = np.random.default_rng(2)
+    model = hidden_markov.Model.from_counts(rng.random(3), rng.random((3, 3)), rng.random((5, 3)))
+    kinds, rows = rng.integers(0, 5, 60), np.array([0, 1, 8, 13, 60])
+    first, moves, emits = np.zeros(3), np.zeros((3, 3)), np.zeros((5, 3))
+    for a, b in itertools.pairwise(rows[:4]):  # all state paths of the short texts
+        paths = {}
+        for path in itertools.product(range(3), repeat=b - a):
+            p = model.first[path[0]] * model.emits[kinds[a], path[0]]
+            for t in range(1, b - a):
+                p *= model.moves[path[t - 1], path[t]] * model.emits[kinds[a + t], path[t]]
+            paths[path] = p
+        for path, p in paths.items():
+            p /= sum(paths.values())
+            first[path[0]] += p
+            for i, j in itertools.pairwise(path):
+                moves[i, j] += p
+            for kind, state in zip(kinds[a:b], path, strict=True):
+                emits[kind, state] += p
+    for stretch in (2, 3, 100):
+        found = hidden_markov.expected_counts(model, kinds, rows[:4], stretch)
+        assert all(np.allclose(x, y) for x, y in zip(found, (first, moves, emits), strict=True))
+    whole = hidden_markov.expected_counts(model, kinds, rows, 100)
+    assert all(np.allclose(x, y) for x, y in zip(whole, hidden_markov.expected_counts(model, kinds, rows, 4), strict=True))
+    assert whole[1].sum() == pytest.approx(60 - 4)
+
+
 def test_spellings_of_a_class_add_up_to_one():
     counts = np.zeros((hidden_markov.EDGE + 1,) * 2)
     abc = [97, 98, 99]

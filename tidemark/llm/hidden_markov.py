@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import blocks
-from tidemark.llm.textbytes import FOLD, IS_SPACE, U, flat, mix, pieces, shares, words
+from tidemark.llm.textbytes import FOLD, IS_SPACE, PIECE, U, flat, mix, pieces, shares, words
 from tidemark.plans.workspace import new_workspace
 
 END = mix(np.array([0x656E64], U))[0]
@@ -37,8 +37,8 @@ END = mix(np.array([0x656E64], U))[0]
 #: Stands for a word's edge among the bytes of its spelling.
 EDGE = 256
 
-#: Tokens after which training starts a new stretch of a long text.
-STRETCH = 128
+#: Tokens after which training goes on with the rest of a long text side by side with its beginning.
+STRETCH = 1024
 
 
 def letter_model(counts: np.ndarray) -> np.ndarray:
@@ -92,11 +92,10 @@ def class_shares(letters: np.ndarray, classes: int) -> np.ndarray:
 
 @dataclass
 class Model:
-    """First state, moves between states, share of time in each state, and classes by state, all as probabilities."""
+    """First state, moves between states, and classes by state, all as probabilities."""
 
     first: np.ndarray
     moves: np.ndarray
-    usual: np.ndarray
     emits: np.ndarray  # class, state; the last class is the end token's
     sizes: np.ndarray  # training tokens of each class
     letters: np.ndarray = field(default_factory=lambda: letter_model(np.zeros((EDGE + 1, EDGE + 1))))
@@ -105,13 +104,13 @@ class Model:
     def from_counts(cls, first: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> Model:
         sizes = np.maximum(np.rint(emits.sum(1)), 1)
         first, moves, emits = first + 0.1, moves + 0.1, emits + 0.01
-        return cls(first / first.sum(), moves / moves.sum(1, keepdims=True), emits.sum(0) / emits.sum(), emits / emits.sum(0), sizes)
+        return cls(first / first.sum(), moves / moves.sum(1, keepdims=True), emits / emits.sum(0), sizes)
 
 
-def tokens(column: pa.Array, classes: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+def tokens(column: pa.Array, classes: int, size: int = PIECE) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
     """Row range, word hashes, word classes, and the index of each row's first token, with an end token after each row."""
     data, offsets = flat(column)
-    for a, b in pieces(offsets):
+    for a, b in pieces(offsets, size):
         at = offsets[a : b + 1]
         part = data[at[0] : at[-1]]
         starts, ends, hashes, rows = words(part, at - at[0])
@@ -123,34 +122,74 @@ def tokens(column: pa.Array, classes: int) -> Iterator[tuple[int, int, np.ndarra
         yield a, b, np.insert(hashes, rows[1:], END), np.insert(kind, rows[1:], classes), rows + np.arange(b - a + 1)
 
 
-def expected_counts(model: Model, kinds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected first states, moves and emissions over some texts (the E step)."""
-    states = len(model.first)
-    cuts = np.unique(np.concatenate([rows, *(np.arange(a, b, STRETCH) for a, b in zip(rows[:-1], rows[1:], strict=True) if b - a > STRETCH)]))
-    starts, sizes = cuts[:-1], np.diff(cuts)
+def across_cuts(model: Model, kinds: np.ndarray, starts: np.ndarray, sizes: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each stretch of a text, the state just before it and how likely what follows it is from each state (both by column).
+
+    `number` counts a text's stretches from 0.  What a stretch does to any state
+    that enters it is one small matrix; these are found side by side and then
+    chained, so cutting a text changes nothing in its counts.
+    """
+    enter, leave = np.zeros((len(model.first), len(starts))), np.ones((len(model.first), len(starts)))
+    several = np.flatnonzero((number > 0) | (np.append(number[1:], 0) > 0))
+    effect = np.where(number[several, None, None] == 0, model.first, model.moves)
+    for t in range(int(sizes[several].max(initial=0))):
+        on = np.flatnonzero(sizes[several] > t)
+        now = (effect[on] @ model.moves if t else effect[on]) * model.emits[kinds[starts[several[on]] + t]][:, None]
+        effect[on] = now / now.sum((1, 2), keepdims=True)
+    state = np.ones(len(model.first))
+    for k, matrix in zip(several, effect, strict=True):
+        if number[k]:
+            enter[:, k] = state
+        state = state @ matrix
+        state /= state.sum()
+    for k, matrix in zip(several[::-1], effect[::-1], strict=True):
+        if number[k]:
+            before = matrix @ leave[:, k]
+            leave[:, k - 1] = before / before.sum()
+    return enter, leave
+
+
+def expected_counts(model: Model, kinds: np.ndarray, rows: np.ndarray, stretch: int = STRETCH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected first states, moves and emissions over some texts (the E step).
+
+    All stretches advance together.  Values are stored step by step, so that each step works on one slice.
+    """
+    each = -(-np.diff(rows) // stretch)
+    text = np.repeat(np.arange(len(each)), each)
+    number = np.arange(len(text)) - np.repeat(np.cumsum(each) - each, each)
+    starts = rows[text] + number * stretch
+    sizes = np.minimum(stretch, rows[text + 1] - starts)
+    enter, leave = across_cuts(model, kinds, starts, sizes, number)
+
     order = np.argsort(-sizes, kind="stable")
-    starts, sizes = starts[order], sizes[order]
-    opening = np.isin(starts, rows)
-    steps = int(sizes[0])
-    alive = np.searchsorted(-sizes, -np.arange(steps), "left")  # stretches longer than the step
-    emit = model.emits[kinds]
-    ahead, scale = np.zeros((len(kinds), states)), np.zeros(len(kinds))
-    before = np.where(opening[:, None], model.first, model.usual)
-    for t in range(steps):
-        at = starts[: alive[t]] + t
-        now = (before[: alive[t]] if t == 0 else ahead[at - 1] @ model.moves) * emit[at]
-        scale[at] = now.sum(1)
-        ahead[at] = now / scale[at][:, None]
-    behind = np.ones((len(kinds), states))
-    moves = np.zeros((states, states))
-    for t in range(steps - 1, 0, -1):
-        at = starts[: alive[t]] + t
-        later = emit[at] * behind[at] / scale[at][:, None]
-        moves += ahead[at - 1].T @ later
-        behind[at - 1] = later @ model.moves.T
-    share = ahead * behind
-    emits = np.stack([np.bincount(kinds, share[:, s], len(model.emits)) for s in range(states)], 1)
-    return share[starts[opening]].sum(0), moves * model.moves, emits
+    starts, sizes, enter, leave, opening = starts[order], sizes[order], enter[:, order], leave[:, order], number[order] == 0
+    alive = np.searchsorted(-sizes, -np.arange(sizes[0]), "left")  # stretches longer than the step
+    cuts = np.append(0, np.cumsum(alive))
+    step = np.repeat(np.arange(len(alive)), alive)
+    kinds = kinds[starts[np.arange(len(step)) - cuts[step]] + step]
+
+    emit = model.emits.T[:, kinds]
+    ahead, behind, scale = np.empty_like(emit), np.empty_like(emit), np.empty(len(kinds))
+    onward = np.ascontiguousarray(model.moves.T)
+    now = np.where(opening, model.first[:, None], onward @ enter)
+    for a, b, size in zip(cuts[:-1], cuts[1:], [*alive[1:], 0], strict=True):
+        now = now * emit[:, a:b]
+        now.sum(0, out=scale[a:b])
+        np.divide(now, scale[a:b], out=ahead[:, a:b])
+        now = onward @ ahead[:, a : a + size]
+    ends = cuts[sizes - 1] + np.arange(len(sizes))
+    behind[:, ends] = leave / (ahead[:, ends] * leave).sum(0)
+    emit /= scale
+    moves = np.zeros_like(model.moves)
+    for t in range(len(alive) - 1, 0, -1):
+        before = slice(cuts[t - 1], cuts[t - 1] + alive[t])
+        later = emit[:, cuts[t] : cuts[t + 1]] * behind[:, cuts[t] : cuts[t + 1]]
+        moves += ahead[:, before] @ later.T
+        behind[:, before] = model.moves @ later
+    moves += enter @ (emit[:, : alive[0]] * behind[:, : alive[0]]).T  # nothing enters a text's first stretch
+    ahead *= behind
+    emits = np.stack([np.bincount(kinds, share, len(model.emits)) for share in ahead], 1)
+    return ahead[:, : alive[0]][:, opening].sum(1), moves * model.moves, emits
 
 
 def log_likelihood(model: Model, kinds: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -158,15 +197,14 @@ def log_likelihood(model: Model, kinds: np.ndarray, rows: np.ndarray) -> np.ndar
     starts, sizes = rows[:-1], np.diff(rows)
     order = np.argsort(-sizes, kind="stable")
     starts, sizes = starts[order], sizes[order]
-    total, state = np.zeros(len(starts)), np.tile(model.first, (len(starts), 1))
-    steps = int(sizes[0]) if len(sizes) else 0
-    alive = np.searchsorted(-sizes, -np.arange(steps), "left")
-    for t in range(steps):
-        n = alive[t]
-        now = (state[:n] if t == 0 else state[:n] @ model.moves) * model.emits[kinds[starts[:n] + t]]
-        scale = now.sum(1)
+    total, now = np.zeros(len(starts)), np.repeat(model.first[:, None], len(starts), 1)
+    alive = np.searchsorted(-sizes, -np.arange(sizes.max(initial=0)), "left")
+    emits, onward = np.ascontiguousarray(model.emits.T), np.ascontiguousarray(model.moves.T)
+    for t, n in enumerate(alive):
+        now = (onward @ now[:, :n] if t else now) * emits[:, kinds[starts[:n] + t]]
+        scale = now.sum(0)
         total[:n] += np.log10(scale)
-        state[:n] = now / scale[:, None]
+        now /= scale
     out = np.empty(len(starts))
     out[order] = total
     return out
@@ -177,7 +215,7 @@ def _classes(classes: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, _, kinds, rows in tokens(batch.column("text"), classes):
+            for _, _, _, kinds, rows in tokens(batch.column("text"), classes, 2 * PIECE):
                 packed = kinds.astype(np.min_scalar_type(classes)).tobytes()
                 yield pa.RecordBatch.from_arrays([pa.array([packed], pa.binary()), pa.array([rows.astype(np.int64).tobytes()], pa.binary())], ["kinds", "rows"])
 
