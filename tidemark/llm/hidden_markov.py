@@ -134,7 +134,10 @@ def across_cuts(model: Model, kinds: np.ndarray, starts: np.ndarray, sizes: np.n
     effect = np.where(number[several, None, None] == 0, model.first, model.moves)
     for t in range(int(sizes[several].max(initial=0))):
         on = np.flatnonzero(sizes[several] > t)
-        now = (effect[on] @ model.moves if t else effect[on]) * model.emits[kinds[starts[several[on]] + t]][:, None]
+        now = effect[on]
+        if t:  # one flat product is much faster than many small ones
+            now = (now.reshape(-1, len(model.moves)) @ model.moves).reshape(now.shape)
+        now = now * model.emits[kinds[starts[several[on]] + t]][:, None]
         effect[on] = now / now.sum((1, 2), keepdims=True)
     state = np.ones(len(model.first))
     for k, matrix in zip(several, effect, strict=True):
@@ -168,7 +171,7 @@ def expected_counts(model: Model, kinds: np.ndarray, rows: np.ndarray, stretch:
     step = np.repeat(np.arange(len(alive)), alive)
     kinds = kinds[starts[np.arange(len(step)) - cuts[step]] + step]
 
-    emit = model.emits.T[:, kinds]
+    emit = np.take(np.ascontiguousarray(model.emits.T), kinds, 1)
     ahead, behind, scale = np.empty_like(emit), np.empty_like(emit), np.empty(len(kinds))
     onward = np.ascontiguousarray(model.moves.T)
     now = np.where(opening, model.first[:, None], onward @ enter)
