@@ -70,3 +70,12 @@ def test_every_hot_key_is_split(spark):
     assert per_key.where("hot AND n > 1").count() == 3000
     scanned = scan_timeline(many, ["k"], "t", running=[("v", "total")], policy=SkewPolicy(rows_per_segment=3))
     assert scanned.groupBy("k").agg(F.max("total").alias("total")).where("total = 12 * k + 3000 * 66").count() == 3000
+
+
+def test_a_split_scan_computes_its_rows_once(spark, tmp_path):
+    _timeline(spark).write.parquet(str(tmp_path / "log"))
+    log = spark.read.parquet(str(tmp_path / "log"))
+    scanned = scan_timeline(log, ["k"], "t", fill=["v"], next_order="u", policy=TINY)
+    # What the result still reads are stored rows and carries, not the log they came from.
+    assert scanned.count() == log.count()
+    assert scanned.inputFiles() and not set(scanned.inputFiles()) & set(log.inputFiles())

@@ -18,6 +18,9 @@ This module runs those scans as a *segmented scan*:
    per key and joined back on (key, segment) to carry values across segment
    borders.  The windowed rows already lie in that partitioning.
 
+Steps 2 to 4 read the rows several times.  They are stored once before, so that
+what they come from (deduplication, an earlier scan) is not computed each time.
+
 For ordinary keys this is exactly one shuffle and one sort, as a plain
 window would be.  Passing ``policy=None`` skips the split entirely.
 """
@@ -32,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.columns import epoch_ntz
-from tidemark.plans.workspace import new_workspace
+from tidemark.plans.workspace import stored_once
 
 SEG = "_seg"
 HOT = "_hot"
@@ -65,8 +68,8 @@ def ticks(df: DataFrame, order: str) -> Column:
     return F.col(order).cast("long")
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], order: str, policy: SkewPolicy) -> DataFrame | None:
-    """The keys to split with the width of their slices (``_width``), or None when no key is hot.
+def segment_rows(df: DataFrame, keys: Sequence[str], policy: SkewPolicy) -> int | None:
+    """How many rows a segment should have, or None when no key has more.
 
     Only two numbers reach the driver: the row count and the largest key's share
     of it.  Keys with a NULL part are never split.
@@ -75,16 +78,24 @@ def hot_keys(df: DataFrame, keys: Sequence[str], order: str, policy: SkewPolicy)
     counts = df.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     rows, largest = counts.agg(F.sum("_n"), F.max("_n")).first()
     segment = max(policy.rows_per_segment, (rows or 0) // policy.broadcast_keys)
-    if (largest or 0) <= segment:
-        return None
+    return segment if (largest or 0) > segment else None
+
+
+def slice_widths(df: DataFrame, keys: Sequence[str], order: str, segment: int) -> DataFrame:
+    """Every key with more rows than ``segment``, with the width of its slices (``_width``)."""
+    keys = list(keys)
+    counts = df.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     hot = F.broadcast(counts.where(F.col("_n") > segment).select(*keys))
     per_day = df.join(hot, keys, "left_semi").groupBy(*keys, F.floor(ticks(df, order) / DAY).alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
     busiest = F.max("_n")
     width = F.when(busiest > segment, F.floor(F.lit(DAY) / F.ceil(busiest / segment))).otherwise(F.floor(F.lit(segment) / busiest) * DAY)
-    path = new_workspace(df.sparkSession, "segments")
-    table = per_day.groupBy(*keys).agg(width.cast("long").alias(WIDTH))
-    table.write.parquet(path)
-    return df.sparkSession.read.schema(table.schema).parquet(path)
+    return stored_once(per_day.groupBy(*keys).agg(width.cast("long").alias(WIDTH)), "segments")
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], order: str, policy: SkewPolicy) -> DataFrame | None:
+    """The keys to split with the width of their slices (``_width``), or None when no key is hot."""
+    segment = segment_rows(df, keys, policy)
+    return None if segment is None else slice_widths(df, keys, order, segment)
 
 
 def assign_segments(
@@ -92,12 +103,15 @@ def assign_segments(
 ) -> tuple[DataFrame, bool]:
     """Add ``_seg`` (segment number within the key, ascending in time) and ``_hot`` (key was split).
 
-    Returns the frame and whether any key was split.
+    Returns the frame and whether any key was split.  A split scan reads its rows
+    several times, so they are computed once and stored first.
     """
     keys = list(keys)
-    hot = hot_keys(df, keys, order, policy) if policy is not None else None
-    if hot is None:
+    rows = segment_rows(df, keys, policy) if policy is not None else None
+    if rows is None:
         return df.withColumn(SEG, F.lit(0).cast("long")).withColumn(HOT, F.lit(False)), False
+    df = stored_once(df, "timeline")
+    hot = slice_widths(df, keys, order, rows)
     segment = F.floor(ticks(df, order) / F.col(WIDTH)).cast("long")
     seg = (
         df.join(F.broadcast(hot), keys, "left")
@@ -180,7 +194,8 @@ def scan_timeline(
         *[F.max(f"_max_{alias}").over(Window.partitionBy(*keys)).alias(f"_all_{alias}") for _, alias in key_max],
     )
 
-    out = out.join(carries, part, "left")
+    # Stored, the few carries have a known size, and later scans of the result don't compute them again.
+    out = out.join(stored_once(carries, "carries"), part, "left")
     fixed = {c: F.coalesce(F.col(c), F.col(f"_carry_{c}")) for c in fill}
     for c in previous:
         # The preceding row's fill may still lack what an earlier segment carries in.

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,3 +40,9 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/tidemark-{label}-{uuid.uuid4().hex[:12]}"
 
+
+def stored_once(df: DataFrame, label: str) -> DataFrame:
+    """``df`` computed once into a fresh folder and read back, for steps that read it several times."""
+    path = new_workspace(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
