@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, rows_of
+from tests.helpers import raw
 from tidemark.jobs.common import raw_log
 from tidemark.functions.columns import valid_at
 from tidemark.operators import merge, quality, scd, staging, temporal
@@ -106,3 +107,12 @@ def test_current_state_equals_open_history_versions(spark):
     staged = staging.stage_events(raw_log(spark, data_dir("odd")))
     hist = scd.history(staged)
     assert rows_of(scd.current_from_history(hist).collect()) == rows_of(scd.current_state(staged).collect())
+
+
+def test_interval_checks_compute_the_history_once(spark, tmp_path):
+    log = raw(spark, [(k, "A", "X", 10, "create", f"2024-01-0{d} 00:00:00", "2024-02-01 00:00:00") for k in (1, 2) for d in (1, 2, 3)])
+    log.write.parquet(str(tmp_path / "log"))
+    log = spark.read.parquet(str(tmp_path / "log"))
+    problems = quality.check_history_intervals(scd.history(staging.stage_events(log)))
+    assert problems.count() == 0
+    assert problems.inputFiles() and not set(problems.inputFiles()) & set(log.inputFiles())
