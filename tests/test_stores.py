@@ -42,6 +42,33 @@ def test_refresh_rewrites_only_touched_buckets(spark):
     assert now == {name: dict(store.newest(name)) for name in TABLES}
 
 
+def test_a_delivery_writes_only_rows_that_change(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "MOST_LAYERS", 2)
+    log = [event(k, day, 1) for k in range(20) for day in (1, 10, 20)]
+    deliveries = [
+        [event(7, 25, 2, 11), event(8, 15, 2, None, "B")],  # a new event and a late one
+        [event(7, 10, 3, None, None), (7, None, None, None, "delete", "2024-01-28 00:00:00", "2024-02-03 00:00:00")],  # a redelivery without values
+        [event(7, 22, 4, None), (9, None, None, 5, None, "2024-01-21 00:00:00", "2024-02-04 00:00:00")],
+        [event(8, 15, 5, 14), event(7, 1, 5, 3)],
+        [event(9, 30, 6, 15)],
+    ]
+    store = buckets.BucketStore(spark, folder("rows"), buckets=1)
+    buckets.apply_load(store, raw(spark, log))
+    for n, delivery in enumerate(deliveries):
+        if n == 4:
+            store = buckets.BucketStore(spark, store.root)
+        buckets.apply_load(store, raw(spark, delivery))
+        log += delivery
+        staged = staging.stage_events(raw(spark, log))
+        for name, want in zip(TABLES, (staged, scd.current_state(staged), scd.history(staged)), strict=True):
+            got = store.read(name)
+            assert got.columns == want.columns
+            assert rows_of(got.collect()) == rows_of(want.collect())
+            assert spark.read.parquet(f"{store.root}/{name}/{store.newest(name)[0]}").count() < 12
+    buckets.apply_load(store, raw(spark, [event(8, 15, 7, 16)]), marts=False)
+    assert rows_of(store.read("staged").collect()) == rows_of(staging.stage_events(raw(spark, [*log, event(8, 15, 7, 16)])).collect())
+
+
 def test_marts_left_behind_by_a_stopped_run_catch_up(spark):
     log = [event(k, 1, 1) for k in range(20)]
     store = buckets.BucketStore(spark, folder("behind"), buckets=4)
