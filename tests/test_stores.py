@@ -69,6 +69,17 @@ def test_a_delivery_writes_only_rows_that_change(spark, monkeypatch):
     assert rows_of(store.read("staged").collect()) == rows_of(staging.stage_events(raw(spark, [*log, event(8, 15, 7, 16)])).collect())
 
 
+def test_a_delivery_takes_few_jobs(spark):
+    store = buckets.BucketStore(spark, folder("jobs"))
+    buckets.replay_batches(store, raw(spark, [event(k, load, load) for k in range(20) for load in (1, 2, 3)]))
+    assert store.buckets == 1
+    jobs = spark.sparkContext.statusTracker()
+    before = set(jobs.getJobIdsForGroup())
+    buckets.apply_load(store, raw(spark, [event(7, 25, 5, 11), event(8, 2, 5, None, "B")]), touched=[0])
+    took = len(set(jobs.getJobIdsForGroup()) - before)
+    assert took <= 16
+
+
 def test_marts_left_behind_by_a_stopped_run_catch_up(spark):
     log = [event(k, 1, 1) for k in range(20)]
     store = buckets.BucketStore(spark, folder("behind"), buckets=4)
