@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_same_rows, data_dir
+from tests.conftest import assert_same_rows, data_dir, rows_of
 from tidemark.jobs import checks, marts, questions
 from tidemark.jobs.common import raw_log
 from tidemark.operators import quality, scd, staging, temporal
@@ -47,3 +47,11 @@ def test_split_questions(spark, base):
     keys = hist.where(F.col("employee_id") == 1000).select("employee_id")
     trail = temporal.change_trail(hist, keys, policy=SPLIT)
     assert trail.count() == hist.where(F.col("employee_id") == 1000).count()
+
+
+def test_split_history_with_previous_values(spark, base):
+    staged = staging.stage_events(raw_log(spark, base))
+    trail = temporal.with_previous(staged, "salary", policy=SPLIT)
+    apart = temporal.with_previous(scd.history(staged, policy=None), "salary", policy=None)
+    assert trail.columns == apart.columns
+    assert rows_of(trail.collect()) == rows_of(apart.collect())

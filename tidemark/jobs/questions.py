@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import ntz
 from tidemark.jobs.common import TABLES_SQL, current_of, history_of, staged_full
 from tidemark.operators import scd, temporal
+from tidemark.plans.workspace import stored_once
 from tidemark.sources.tables import read_table
 
 TEST_ACCOUNT = 1000  # the employee most lookups are about
@@ -83,6 +84,17 @@ def _named(spark: SparkSession, base_dir: str, names: DataFrame) -> DataFrame:
     return temporal.keys_with_name(current_of(spark, base_dir), names, "full_name")
 
 
+def _trails(spark: SparkSession, base_dir: str, keys: DataFrame) -> DataFrame:
+    """History of the given employees with each version's previous salary.
+
+    The staged log is restricted to them before anything is ordered, and stored:
+    the scan reads its rows more than once, and the whole log is deduplicated only once.
+    """
+    events = staged_full(spark, base_dir).join(keys.select("employee_id").distinct(), "employee_id", "left_semi")
+    trail = temporal.with_previous(stored_once(events, "trails"), "salary")
+    return trail.select(*OUT, "valid_from", "valid_to", "previous_salary")
+
+
 def _history_of_keys(spark: SparkSession, base_dir: str, keys: DataFrame) -> DataFrame:
     """History of the given employees only: the staged log is restricted before anything is ordered."""
     return scd.history(staged_full(spark, base_dir).join(keys.select("employee_id").distinct(), "employee_id", "left_semi"))
@@ -110,7 +122,7 @@ ORDER BY valid_from, employee_id"""
 def change_trail_by_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change trails for every distinct name in the name-lookup requests."""
     keys = _named(spark, base_dir, read_table(spark, base_dir, "name_lookups"))
-    trail = temporal.with_previous(_history_of_keys(spark, base_dir, keys), "salary").select(*OUT, "valid_from", "valid_to", "previous_salary")
+    trail = _trails(spark, base_dir, keys)
     return keys.join(trail, "employee_id", "inner").select("requested_name", *trail.columns)
 
 
@@ -124,7 +136,7 @@ JOIN trail ON trail.employee_id = c.employee_id"""
 def change_trail_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change trails for every employee named in the key-lookup requests."""
     keys = read_table(spark, base_dir, "key_lookups").where(F.col("employee_id").isNotNull())
-    return temporal.with_previous(_history_of_keys(spark, base_dir, keys), "salary").select(*OUT, "valid_from", "valid_to", "previous_salary")
+    return _trails(spark, base_dir, keys)
 
 
 CHANGE_TRAIL_BY_KEY_SQL = f"""WITH {TABLES_SQL}, {_TRAIL_SQL}

@@ -14,6 +14,8 @@ the segmented timeline scan, which splits hot entities over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +65,7 @@ WINDOW so_far AS (PARTITION BY {", ".join(f"s.{k}" for k in spec.keys)}, c.month
 
 
 def history(
-    staged: DataFrame, spec: ChangeLogSpec = EMPLOYEE_SPEC, policy: SkewPolicy | None = DEFAULT_POLICY
+    staged: DataFrame, spec: ChangeLogSpec = EMPLOYEE_SPEC, policy: SkewPolicy | None = DEFAULT_POLICY, previous: Sequence[str] = ()
 ) -> DataFrame:
     """Type-2 history: one version per staged event, never merged.
 
@@ -71,13 +73,15 @@ def history(
     (NULL for the latest), so intervals are contiguous and half-open.
     ``is_active`` is false only for deletes.  ``last_ingestion_ts`` -- the
     key's greatest ingestion stamp, repeated on each version -- is the progress
-    marker incremental refreshes compare against.
+    marker incremental refreshes compare against.  Each attribute in ``previous``
+    adds ``previous_<attribute>``, its value on the key's preceding version.
     """
     scanned = scan_timeline(
         staged.select(*spec.staged_columns),
         spec.keys,
         spec.event_ts,
         fill=spec.attributes,
+        previous=previous,
         next_order=VALID_TO,
         key_max=[(spec.ingestion_ts, LAST_INGESTION_TS)],
         policy=policy,
@@ -89,6 +93,7 @@ def history(
         F.col(spec.event_ts).alias(VALID_FROM),
         F.col(VALID_TO),
         F.col(LAST_INGESTION_TS),
+        *[f"previous_{c}" for c in previous],
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import epoch_ntz, instant_index, name_key, valid_at
+from tidemark.operators.scd import history
 from tidemark.operators.timeline import DEFAULT_POLICY, SkewPolicy, scan_timeline
 from tidemark.spec import EMPLOYEE_SPEC, IS_ACTIVE, VALID_FROM, VALID_TO, ChangeLogSpec
 
@@ -71,7 +72,12 @@ def keys_with_name(current: DataFrame, names: DataFrame, name_col: str, spec: Ch
 def with_previous(
     hist: DataFrame, col: str, spec: ChangeLogSpec = EMPLOYEE_SPEC, policy: SkewPolicy | None = DEFAULT_POLICY
 ) -> DataFrame:
-    """Adds ``previous_<col>``: the value on the key's preceding version, NULL on the first."""
+    """Adds ``previous_<col>``: the value on the key's preceding version, NULL on the first.
+
+    Of a staged log, this gives the history with that column: both in one ordered scan.
+    """
+    if spec.event_ts in hist.columns:
+        return history(hist, spec, policy, previous=[col])
     return scan_timeline(hist, spec.keys, VALID_FROM, previous=[col], policy=policy)
 
 
