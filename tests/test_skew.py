@@ -55,3 +55,8 @@ def test_split_history_with_previous_values(spark, base):
     apart = temporal.with_previous(scd.history(staged, policy=None), "salary", policy=None)
     assert trail.columns == apart.columns
     assert rows_of(trail.collect()) == rows_of(apart.collect())
+
+
+def test_trail_of_a_name_is_read_from_stored_rows(spark, base):
+    read = questions.change_trail_by_name(spark, base).inputFiles()
+    assert read and not any("employee_events" in file for file in read)
