@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -113,6 +114,20 @@ def test_repeated_passages_match_every_window(docs, texts):
         assert sum(s.end - s.start for s in r.spans) == gone.sum()
 
 
+def test_windows_of_a_block_take_little_memory():
+    rng = np.random.default_rng(3)
+    texts = pa.table({"text": [bytes(rng.integers(97, 123, 2000, np.uint8)).decode() for _ in range(4000)]})  # made-up letters
+    repeats.Runs(texts.slice(0, 1), 200)  # keeps its table of powers
+    tracemalloc.start()
+    try:
+        runs = repeats.Runs(texts, 200)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(runs.windows) == 4000 * 1801
+    assert peak < 20 * 8_000_000  # bytes for each byte of text
+
+
 def test_bpe_equals_the_library_and_decodes_to_the_text(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as f:

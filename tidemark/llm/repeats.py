@@ -58,37 +58,51 @@ def running_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 class Runs:
-    """The windows of a block's texts, and the runs of neighbouring windows that have the same gram as their smallest."""
+    """The windows of a block's texts, and the runs of neighbouring windows that have the same gram as their smallest.
+
+    A window takes 8 bytes here, for its hash; where it starts follows from the texts' lengths.
+    """
 
     def __init__(self, texts: pa.Table, length: int):
         gram, width = min(GRAM, length), length - min(GRAM, length) + 1
         self.data, self.offsets = flat(texts["text"])
-        windows, starts, keys, notes, counts = [], [], [], [], []
+        self.length = length
+        self.windows = np.empty(int(np.maximum(np.diff(self.offsets) - length + 1, 0).sum()), U)
+        keys, notes, counts, done = [], [], [], 0
         for a, b in pieces(self.offsets):
             at = self.offsets[a : b + 1]
             data = self.data[at[0] : at[-1]]
-            each = np.maximum(np.diff(at) - length + 1, 0)
-            total = int(each.sum())
+            begins = self.begins(a, b)
+            total = int(np.count_nonzero(begins))
             if not total:
                 continue
-            place = np.arange(total) + np.repeat(at[:-1] - at[0] - (np.cumsum(each) - each), each)
             sums = np.zeros(len(data) + 1, U)
             np.cumsum(_VALUE[data] * powers(_BASE, len(data)), out=sums[1:])
-            whole = window_hashes(sums, length)[place]
+            whole = self.windows[done : done + total]
+            whole[:] = window_hashes(sums, length)[begins[: len(data) - length + 1]]
+            done += total
             # The smallest gram by the upper half of its hash, the leftmost of equal ones; the lower half holds its place.
             grams = mix(window_hashes(sums, gram))
-            least = running_least((grams & HIGH) | np.arange(len(grams), dtype=U), width)[place] & ~HIGH
+            del sums
+            least = running_least((grams & HIGH) | np.arange(len(grams), dtype=U), width)[begins[: len(data) - length + 1]] & ~HIGH
             first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
             size = np.diff(np.append(first, total))
-            windows.append(whole)
-            starts.append(place + at[0])
             keys.append(grams[least[first].astype(np.int64)])
             # A run's first and last window overlap, so their hashes stand for all its bytes.
             notes.append(mix(whole[first] + mix(whole[first + size - 1] + size.astype(U))))
             counts.append(size)
         join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
-        self.windows, self.starts, self.keys = join(windows, U), join(starts, np.int64), join(keys, U)
-        self.notes, self.sizes = join(notes, U), join(counts, np.int64)
+        self.keys, self.notes, self.sizes = join(keys, U), join(notes, U), join(counts, np.int64)
+
+    def begins(self, a: int, b: int) -> np.ndarray:
+        """Whether a window begins at each byte of the texts from `a` up to `b`."""
+        ends = self.offsets[a + 1 : b + 1] - self.offsets[a]
+        starts = self.offsets[a:b] - self.offsets[a]
+        edges = np.zeros(int(self.offsets[b] - self.offsets[a]) + 1, np.int8)
+        some = ends - starts >= self.length
+        edges[starts[some]] = 1
+        edges[ends[some] - self.length + 1] -= 1
+        return np.cumsum(edges[:-1], dtype=np.int8).view(bool)
 
 
 def _sort_runs(asked: pa.Table) -> pa.Table:
@@ -122,14 +136,20 @@ def _sort_windows(asked: pa.Table) -> pa.Table:
     return blocks.replies(asked, out, cuts)
 
 
-def repeated_spans(runs: Runs, whole: np.ndarray, single: np.ndarray, length: int) -> np.ndarray:
+def repeated_spans(runs: Runs, whole: np.ndarray, single: np.ndarray) -> np.ndarray:
     """Which bytes a repeated window covers; `single` answers for the windows of the listed runs."""
     hit = np.repeat((whole & REPEATED) > 0, runs.sizes)
     hit[np.repeat((whole & LISTED) > 0, runs.sizes)] |= single > 0
-    depth = np.zeros(len(runs.data) + 1, np.int32)
-    depth[runs.starts[hit]] += 1
-    depth[runs.starts[hit] + length] -= 1  # starts are distinct, and so are ends
-    return np.cumsum(depth[:-1], dtype=np.int32) > 0
+    covered, done = np.zeros(len(runs.data), bool), 0
+    for a, b in pieces(runs.offsets):
+        begins = runs.begins(a, b)
+        total = int(np.count_nonzero(begins))
+        change = np.zeros(len(begins) + 1, np.int8)
+        change[:-1][begins] = hit[done : done + total]
+        change[runs.length :] -= change[: -runs.length].copy()
+        covered[runs.offsets[a] : runs.offsets[b]] = np.cumsum(change[:-1], dtype=np.int32) > 0
+        done += total
+    return covered
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, as_text: bool = False, keep: Sequence[str] = ()) -> DataFrame:
@@ -168,7 +188,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, as_text: bool = False, ke
         by_pass = answers["pass"].to_numpy()
         whole, windows = listed(runs, answers.filter(pa.array(by_pass == 1)))
         single = blocks.answered(windows, answers.filter(pa.array(by_pass == 2)), count, np.uint8)
-        gone = repeated_spans(runs, whole, single, length)
+        gone = repeated_spans(runs, whole, single)
         kept, spans = [], []
         for a, b in zip(runs.offsets[:-1], runs.offsets[1:], strict=True):
             part = gone[a:b]
