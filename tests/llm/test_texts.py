@@ -351,3 +351,26 @@ def test_empty_tables_give_empty_results(spark, empty, tmp_path):
     assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
     model = quality.train_quality(empty, empty.withColumn("quality", F.lit(1)))
     assert quality.score_quality(empty, model).count() == 0
+
+
+def test_word_forms_are_encoded_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = token_files.PartEncoder(f.read())
+    seen, tokenizer = [], encoder.tokenizer
+
+    class Counting:
+        def encode(self, text, **options):
+            seen.append(text)
+            return tokenizer.encode(text, **options)
+
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    texts = ["Harbour harbour. HARBOUR, harbour", "x.. don't 'S. a.b \u0130. \u212a 3. , .", None, "tab\there\nHarbour."]  # made-up words
+    ids, cuts = encoder.encode(pa.array(texts), 2)
+    want = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+    assert [ids[a:b].tolist() for a, b in itertools.pairwise(cuts)] == want
+    assert " ".join(seen).lower().split().count("harbour") == 1
+    assert not any(x.lower().startswith("harbour") for x in " ".join(seen).split() if x != "harbour")

@@ -15,7 +15,9 @@ range asymmetric numeral system (rANS):
 
 from __future__ import annotations
 
+import json
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -120,7 +122,8 @@ class PartEncoder:
     The tokenizer drops white space and never looks across it, so a text's ids
     are those of its parts between spaces and line breaks, one after the other.
     Each distinct part of a batch is looked up once.  New parts go to the tokenizer many at a time, with a mark between them whose
-    id then tells where each one's ids end.
+    id then tells where each one's ids end.  Plain words need no mark if the vocabulary tells which ids end a word.  They are
+    encoded once for all their forms that the tokenizer treats alike: in capitals, or with a full stop or comma behind.
     """
 
     MARK = "\0"
@@ -130,8 +133,45 @@ class PartEncoder:
         self.held = 0
         self.mark = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
+        suffix = json.loads(description)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab() if suffix else {}
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.folds = normalizer is not None and normalizer.normalize_str(string.ascii_uppercase) == string.ascii_lowercase
+        apart = [x for x in ".," if splitter is not None and [y for y, _ in splitter.pre_tokenize_str(f"ab{x}")] == ["ab", x]]
+        self.stops = {x: self.packed(x) for x in apart}
+
+    def packed(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
+
+    def learn_words(self, parts: list[str]) -> list[str]:
+        """Learn the parts that are a plain word, with or without a stop behind it; returns the others."""
+        others, forms, stops = [], [], {"": b"", **self.stops}
+        for part in parts:
+            stop = part[-1:] if part[-1:] in self.stops else ""
+            word = part[: len(part) - len(stop)]
+            if word.isascii() and word.isalpha():
+                forms.append((part, word.lower() if self.folds else word, stop))
+            else:
+                others.append(part)
+        ids_of = {word: self.known.get(word) for _, word, _ in forms}
+        new = [word for word, ids in ids_of.items() if ids is None]
+        several = [new[i : i + 500] for i in range(0, len(new), 500)]
+        for group, encoded in zip(several, self.tokenizer.encode_batch_fast([" ".join(x) for x in several], add_special_tokens=False), strict=True):
+            ids = np.array(encoded.ids, "<i4")
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
+            if len(ends) == len(group) and ends[-1] == len(ids):
+                packed = ids.tobytes()
+                ids_of.update((word, packed[a * 4 : b * 4]) for word, a, b in zip(group, [0, *ends], ends, strict=False))
+            else:  # some word was split further
+                ids_of.update((word, self.packed(word)) for word in group)
+        self.known.update((part, ids_of[word] + stops[stop]) for part, word, stop in forms)
+        return others
 
     def learn(self, parts: list[str]) -> None:
+        if self.ends_word.any():
+            parts = self.learn_words(parts)
         plain = [p for p in parts if self.MARK not in p] if len(self.mark) == 1 else []
         several = [plain[i : i + 500] for i in range(0, len(plain), 500)]
         joined = self.tokenizer.encode_batch_fast([f" {self.MARK} ".join([*group, ""]) for group in several], add_special_tokens=False)
@@ -141,13 +181,13 @@ class PartEncoder:
             packed = ids.tobytes()
             self.known.update((part, packed[a * 4 + 4 : b * 4]) for part, a, b in zip(group, [-1, *ends.tolist()], ends.tolist(), strict=False))
         for part in set(parts).difference(plain):
-            self.known[part] = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<i4").tobytes()
+            self.known[part] = self.packed(part)
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, `end` after each, and the index of each text's first id."""
         split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
         coded = split.flatten().dictionary_encode()
-        parts = coded.dictionary.to_pylist()
+        parts = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
         if self.held > REMEMBERED:
             self.known.clear()
             self.held = 0
