@@ -374,3 +374,9 @@ def test_word_forms_are_encoded_once():
     assert [ids[a:b].tolist() for a, b in itertools.pairwise(cuts)] == want
     assert " ".join(seen).lower().split().count("harbour") == 1
     assert not any(x.lower().startswith("harbour") for x in " ".join(seen).split() if x != "harbour")
+
+
+def test_training_takes_large_pieces_of_texts():
+    batch = pa.RecordBatch.from_pydict({"text": ["some words " * 100] * 3000})  # 3.3 MB, made up
+    (found,) = hidden_markov._classes(16)(iter([batch]))
+    assert len(np.frombuffer(found["rows"][0].as_py(), np.int64)) == 3001

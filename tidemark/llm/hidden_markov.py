@@ -40,6 +40,9 @@ EDGE = 256
 #: Tokens after which training goes on with the rest of a long text side by side with its beginning.
 STRETCH = 1024
 
+#: Steps between two rescalings of what a stretch does; probabilities stay far above the smallest double meanwhile.
+RESCALE = 8
+
 
 def letter_model(counts: np.ndarray) -> np.ndarray:
     """Log10 probability of each byte or edge (column) after each byte or edge (row)."""
@@ -131,14 +134,24 @@ def across_cuts(model: Model, kinds: np.ndarray, starts: np.ndarray, sizes: np.n
     """
     enter, leave = np.zeros((len(model.first), len(starts))), np.ones((len(model.first), len(starts)))
     several = np.flatnonzero((number > 0) | (np.append(number[1:], 0) > 0))
-    effect = np.where(number[several, None, None] == 0, model.first, model.moves)
-    for t in range(int(sizes[several].max(initial=0))):
-        on = np.flatnonzero(sizes[several] > t)
-        now = effect[on]
-        if t:  # one flat product is much faster than many small ones
-            now = (now.reshape(-1, len(model.moves)) @ model.moves).reshape(now.shape)
-        now = now * model.emits[kinds[starts[several[on]] + t]][:, None]
-        effect[on] = now / now.sum((1, 2), keepdims=True)
+    order = np.argsort(-sizes[several], kind="stable")
+    begins, lengths, states = starts[several[order]], sizes[several[order]], len(model.first)
+    alive = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), "left")
+    emits, onward = np.ascontiguousarray(model.emits.T), np.ascontiguousarray(model.moves.T)
+    # By state now, state on entry, and stretch: each step is one flat product for all stretches.
+    now = np.where(number[several[order]] == 0, model.first[:, None, None], onward[:, :, None])
+    effect = np.empty_like(now)
+    for t, on in enumerate(alive):
+        if on < now.shape[2]:
+            effect[:, :, on : now.shape[2]] = now[:, :, on:]
+            now = now[:, :, :on]
+        if t:
+            now = (onward @ now.reshape(states, -1)).reshape(now.shape)
+        now = now * np.take(emits, kinds[begins[:on] + t], 1)[:, None]
+        if t % RESCALE == 0:
+            now /= now.sum((0, 1))
+    effect[:, :, : now.shape[2]] = now
+    effect = effect.transpose(2, 1, 0)[np.argsort(order)]
     state = np.ones(len(model.first))
     for k, matrix in zip(several, effect, strict=True):
         if number[k]:
@@ -218,7 +231,7 @@ def _classes(classes: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, _, kinds, rows in tokens(batch.column("text"), classes, 2 * PIECE):
+            for _, _, _, kinds, rows in tokens(batch.column("text"), classes, 4 * PIECE):
                 packed = kinds.astype(np.min_scalar_type(classes)).tobytes()
                 yield pa.RecordBatch.from_arrays([pa.array([packed], pa.binary()), pa.array([rows.astype(np.int64).tobytes()], pa.binary())], ["kinds", "rows"])
 
